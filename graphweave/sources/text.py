@@ -10,9 +10,11 @@
   a line with fewer than two tokens is skipped unchecked; every token must be
   a signed 64-bit whole number, and one bad token quarantines the whole line.
 
-Bad lines never fail a job: each parse labels every line ``ok``, ``skipped``
-or ``rejected``, and the ingest jobs write good rows and rejected lines into
-one Parquet table partitioned by that label, in a single pass over the input.
+By default bad lines do not fail a job: each parse labels every line ``ok``,
+``skipped`` or ``rejected``, and the ingest jobs write good rows and rejected
+lines into one Parquet table partitioned by that label, in a single pass over
+the input.  ``strict=True`` fails instead, as a plain reader of these files
+would.
 The parse itself is a projection of built-in string and array functions, so
 it runs inside whole-stage code on any number of files.
 """
@@ -230,17 +232,35 @@ def stored_adjacency_rows(spark: SparkSession, path: str) -> Ingested:
     )
 
 
-def ingest_user_names(lines: DataFrame, out_path: str) -> Ingested:
+class MalformedLineError(ValueError):
+    """A strict ingest met a line it would otherwise quarantine."""
+
+
+def _refuse_rejects(parsed: DataFrame, what: str) -> None:
+    bad = parsed.where(F.col("status") == REJECTED).select("line").first()
+    if bad is not None:
+        raise MalformedLineError(f"malformed {what} line: {bad.line!r}")
+
+
+def ingest_user_names(lines: DataFrame, out_path: str, strict: bool = False) -> Ingested:
     """Parse names lines once and write good rows and the quarantine to ``out_path``.
 
     The table is partitioned by ``status`` (``ok`` / ``rejected``), so the
-    parsed rows and the quarantine are two folders written by one job.
+    parsed rows and the quarantine are two folders written by one job.  With
+    ``strict`` a malformed line fails the job before anything is written.
     """
+    if strict:
+        _refuse_rejects(parse_name_lines(lines), "names")
     name_rows_for_storage(lines).write.partitionBy("status").parquet(out_path)
     return stored_name_rows(lines.sparkSession, out_path)
 
 
-def ingest_adjacency(lines: DataFrame, out_path: str) -> Ingested:
-    """Parse adjacency lines once and write the edges and the quarantine to ``out_path``."""
+def ingest_adjacency(lines: DataFrame, out_path: str, strict: bool = False) -> Ingested:
+    """Parse adjacency lines once and write the edges and the quarantine to ``out_path``.
+
+    With ``strict`` a malformed line fails the job before anything is written.
+    """
+    if strict:
+        _refuse_rejects(parse_adjacency_lines(lines), "adjacency")
     adjacency_rows_for_storage(lines).write.partitionBy("status").parquet(out_path)
     return stored_adjacency_rows(lines.sparkSession, out_path)

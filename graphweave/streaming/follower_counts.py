@@ -34,20 +34,27 @@ def follow_stream(
     return reader.parquet(source_dir)
 
 
+def update_writer(out_dir: str):
+    """The per-batch sink: write a batch's changed counts to its own folder.
+
+    A batch replayed after a restart carries the same id and the same rows,
+    so rewriting its own folder keeps the table exactly-once.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+
+    return write_batch
+
+
 def start_follower_counts(
     follows: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Start maintaining incoming follow counts under ``out_dir``; returns the running query."""
     counts = follows.groupBy(F.col("dst_id").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # A batch replayed after a restart carries the same id and rows, so
-        # rewriting its own folder keeps the table exactly-once.
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
-
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        .foreachBatch(update_writer(out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -3,6 +3,7 @@
 import pytest
 
 from graphweave.sources.text import (
+    MalformedLineError,
     adjacency_line_rejects,
     ingest_adjacency,
     ingest_summary,
@@ -130,3 +131,13 @@ def test_ingest_of_the_tables_is_a_partition_of_the_lines(spark, odd_tables):
     assert rows["name_lines"].output_rows == read_user_names(names).count()
     assert rows["adjacency_lines"].output_rows == read_adjacency(adjacency).count()
     assert rows["adjacency_lines"].rejected == adjacency_line_rejects(adjacency).count()
+
+
+def test_strict_ingest_fails_on_a_bad_line(spark, tmp_path):
+    with pytest.raises(MalformedLineError):
+        ingest_user_names(lines_df(spark, ["1\tAda", "x\tBo"]), str(tmp_path / "n"), strict=True)
+    with pytest.raises(MalformedLineError):
+        ingest_adjacency(lines_df(spark, ["1 2", "1  2"]), str(tmp_path / "a"), strict=True)
+    assert not (tmp_path / "n").exists() and not (tmp_path / "a").exists()
+    ok = ingest_adjacency(lines_df(spark, ["1 2", "8", ""]), str(tmp_path / "ok"), strict=True)
+    assert [tuple(r) for r in ok.rows.collect()] == [(1, 2)]
