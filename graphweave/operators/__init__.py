@@ -21,7 +21,7 @@ from graphweave.operators.pagerank import pagerank, static_pagerank
 from graphweave.operators.propagate import propagate
 from graphweave.operators.shortest_paths import NegativeCycleError, shortest_paths
 from graphweave.operators.traversal import hop_distances, multi_source_hops, reachable_hops, separation_between
-from graphweave.operators.triangles import triangle_count, triangles_total
+from graphweave.operators.triangles import clustering_coefficient, simple_degrees, triangle_count, triangles_total
 
 __all__ = [
     "Graph",
@@ -29,6 +29,7 @@ __all__ = [
     "aggregate_messages",
     "attach_names",
     "build_graph",
+    "clustering_coefficient",
     "connected_components",
     "degrees",
     "edge_view",
@@ -45,6 +46,7 @@ __all__ = [
     "reachable_hops",
     "separation_between",
     "shortest_paths",
+    "simple_degrees",
     "static_pagerank",
     "top_k",
     "triangle_count",

@@ -71,3 +71,35 @@ def triangle_count(g: Graph) -> DataFrame:
 def triangles_total(g: Graph) -> DataFrame:
     """The number of distinct triangles, as one row ``triangles``."""
     return triangles(g).agg(F.count(F.lit(1)).alias("triangles"))
+
+
+def simple_degrees(g: Graph) -> DataFrame:
+    """Distinct neighbours of each vertex in the simple undirected view: ``id, degree``."""
+    pairs = (
+        g.edges.select(F.least("src", "dst").alias("x"), F.greatest("src", "dst").alias("y"))
+        .where(F.col("x") != F.col("y"))
+        .distinct()
+    )
+    return pairs.select(F.explode(F.array("x", "y")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
+
+
+def clustering_coefficient(g: Graph) -> DataFrame:
+    """Local clustering coefficient of every vertex: ``id, degree, triangles, coefficient``.
+
+    ``coefficient = 2 * triangles / (degree * (degree - 1))`` over the simple
+    undirected view, the share of a vertex's neighbour pairs that are linked;
+    0.0 for vertices with fewer than two neighbours.
+    """
+    deg = simple_degrees(g)
+    counted = triangle_count(g).join(deg, "id", "left").select(
+        "id", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"), "triangles"
+    )
+    d = F.col("degree").cast("double")
+    return counted.select(
+        "id",
+        "degree",
+        "triangles",
+        F.when(F.col("degree") >= 2, F.lit(2.0) * F.col("triangles") / (d * (d - F.lit(1.0))))
+        .otherwise(F.lit(0.0))
+        .alias("coefficient"),
+    )

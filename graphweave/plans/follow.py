@@ -232,6 +232,26 @@ def total_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.triangles_total(follow_edges(spark, data_dir))
 
 
+def clustering_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly each vertex's neighbours are linked: ``id, degree, triangles, coefficient``."""
+    return ops.clustering_coefficient(follow_graph(spark, data_dir))
+
+
+def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reciprocity: for each id, how many other ids it follows that follow it back.
+
+    ``id, mutual`` for ids with at least one mutual follow.  Each follow pair
+    is matched against its reverse with one equi-join on ``(src, dst)``, so no
+    vertex's neighbours are paired with each other.
+    """
+    pairs = (
+        follow_edges(spark, data_dir).edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    )
+    back = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    mutual = pairs.join(back, ["src", "dst"], "left_semi")
+    return mutual.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("mutual"))
+
+
 # -- ranking -----------------------------------------------------------------
 
 
