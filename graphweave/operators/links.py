@@ -32,6 +32,7 @@ class SpreadLinks:
 
     links: DataFrame
     heavy: DataFrame
+    heavy_count: int
     count: int
     partitions: int
 
@@ -46,11 +47,14 @@ class SpreadLinks:
         are shuffled onto the links' partitioning, each heavy source repeated
         once per part so its links are read by several tasks.
         """
-        parts = (
-            senders.join(F.broadcast(self.heavy), "src", "left")
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("parts"), F.lit(1)) - 1)))
-            .drop("parts")
-        )
+        if self.heavy_count == 0:
+            parts = senders.withColumn("part", F.lit(0))
+        else:
+            parts = (
+                senders.join(F.broadcast(self.heavy), "src", "left")
+                .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("parts"), F.lit(1)) - 1)))
+                .drop("parts")
+            )
         # Repeating heavy senders adds at most (OVERSPLIT + 1) * partitions rows.
         parts = broadcast_if_small(parts, sender_rows + (OVERSPLIT + 1) * self.partitions)
         return parts.join(self.links, ["src", "part"]).drop("part")
@@ -72,7 +76,7 @@ def spread_links(links: DataFrame) -> SpreadLinks:
             "src", F.ceil(F.col("out") * F.lit(OVERSPLIT) / F.lit(per_part)).cast("int").alias("parts")
         )
         heavy = heavy.persist()
-        heavy.count()
+        heavy_count = heavy.count()
         out.unpersist()
         part = F.when(F.col("parts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("parts")))
         spread = (
@@ -85,4 +89,4 @@ def spread_links(links: DataFrame) -> SpreadLinks:
         spread.count()
     finally:
         base.unpersist()
-    return SpreadLinks(spread, heavy, total, n)
+    return SpreadLinks(spread, heavy, heavy_count, total, n)
