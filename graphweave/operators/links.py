@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphweave.runtime import broadcast_if_small, partitions
+from graphweave.runtime import BROADCAST_ROW_LIMIT, partitions
 
 #: Parts per partition's worth of out-links of a heavy source.
 OVERSPLIT = 4
@@ -44,8 +44,9 @@ class SpreadLinks:
         """Join ``senders`` (keyed by ``src``) to their out-links.
 
         The senders are broadcast when ``sender_rows`` is small; otherwise they
-        are shuffled onto the links' partitioning, each heavy source repeated
-        once per part so its links are read by several tasks.
+        are shuffled onto the links' partitioning (the links stay put) and
+        hashed per partition, each heavy source repeated once per part so its
+        links are read by several tasks.
         """
         if self.heavy_count == 0:
             parts = senders.withColumn("part", F.lit(0))
@@ -56,7 +57,13 @@ class SpreadLinks:
                 .drop("parts")
             )
         # Repeating heavy senders adds at most (OVERSPLIT + 1) * partitions rows.
-        parts = broadcast_if_small(parts, sender_rows + (OVERSPLIT + 1) * self.partitions)
+        rows = sender_rows + (OVERSPLIT + 1) * self.partitions
+        if rows <= BROADCAST_ROW_LIMIT:
+            parts = F.broadcast(parts)
+        else:
+            # Hash the senders of each partition and stream the cached links
+            # through it, so the links are never sorted again round after round.
+            parts = parts.hint("shuffle_hash")
         return parts.join(self.links, ["src", "part"]).drop("part")
 
 
