@@ -66,9 +66,12 @@ def build_graph(vertices: DataFrame | None, edges: DataFrame, names: DataFrame |
     omit endpoints, which are added with null attributes.  ``names`` defaults
     to ``vertices`` as supplied, for named reports.
     """
-    ends = endpoint_ids(edges)
+    # Endpoint ids are de-duplicated by a hash aggregate on the id alone, so the
+    # least-attribute aggregate below (a sort-based one for strings) sees about
+    # one row per vertex instead of two rows per edge.
+    ends = endpoint_ids(edges).distinct()
     if vertices is None:
-        return Graph(ends.distinct(), edges, names)
+        return Graph(ends, edges, names)
     attrs = [c for c in vertices.columns if c != "id"]
     filler = [F.lit(None).cast(vertices.schema[a].dataType).alias(a) for a in attrs]
     rows = vertices.select("id", *attrs).unionByName(ends.select("id", *filler))

@@ -16,7 +16,7 @@ from helpers import collect_map, graph_of
 
 INF = float("inf")
 
-# The four-vertex weighted graph of the shortest-path demo.
+# A small weighted graph where the best path to 4 is found only after a worse one.
 SMALL_EDGES = [(1, 2, 1.0), (1, 4, 2.0), (2, 4, 3.0), (3, 1, 1.0), (3, 4, 5.0)]
 SMALL_NAMES = [(1, "one"), (2, "two"), (3, "three"), (4, "four")]
 
