@@ -100,3 +100,15 @@ def test_replayed_batch_is_counted_once(spark, tmp_path):
     write(later, 1)
     got = {r.id: r.in_degree for r in current_follower_counts(spark, out).collect()}
     assert got == {2: 3, 5: 1}
+
+
+def test_names_stream_from_raw_text_files(spark, tmp_path):
+    # Made-up names lines, including a malformed one, written as a plain text file.
+    source = tmp_path / "text"
+    source.mkdir()
+    (source / "part-0.txt").write_text("1\tAda\n x \tBo\n2\tCy\textra\n\n", encoding="utf-8")
+    out, ckpt = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    start_user_names_ingest(line_stream(spark, str(source), fmt="text"), out, ckpt).awaitTermination()
+    written = user_names_table(spark, out)
+    assert sorted(tuple(r) for r in written.rows.collect()) == [(1, "Ada"), (2, "Cy")]
+    assert [tuple(r) for r in written.rejects.collect()] == [(" x \tBo", "x")]
