@@ -43,6 +43,18 @@ def test_hops_and_reachability(spark, edges, names, root):
     assert collect_map(ops.reachable_hops(g, root)) == {k: int(v) for k, v in uncapped.items()}
 
 
+@SETTINGS
+@given(edges=edge_lists, names=named, a=ids, b=ids, cap=st.sampled_from([2, 3, 10]))
+def test_two_ended_search_matches_one_ended(spark, edges, names, a, b, cap):
+    g = graph_of(spark, edges, names)
+    want = model_hops(edges, names, a, cap)
+    rows = [tuple(r) for r in ops.separation_between(g, a, b, cap).collect()]
+    if b in want:
+        assert rows == [(a, b, want[b])]
+    else:
+        assert rows == []
+
+
 @SETTINGS
 @given(edges=edge_lists, names=named)
 def test_components_ignore_direction(spark, edges, names):
