@@ -153,11 +153,13 @@ def separation_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every stored separation request with one multi-source search.
 
     ``request_id, from_id, to_id, hops``: hops capped at 10, Infinity beyond
-    or when unreachable, null when the target is not a vertex.
+    or when unreachable, null when the target is not a vertex.  The search
+    stops early once every requested pair has been reached.
     """
     g = follow_graph(spark, data_dir)
     requests = read_table(spark, data_dir, "separation_requests").select("request_id", "from_id", "to_id")
-    reached = ops.multi_source_hops(g, requests.select(F.col("from_id").alias("source")), MAX_HOPS)
+    pairs = requests.select(F.col("from_id").alias("source"), F.col("to_id").alias("id"))
+    reached = ops.multi_source_hops(g, pairs.select("source"), MAX_HOPS, targets=pairs)
     found = reached.select(
         F.col("source").alias("from_id"), F.col("id").alias("to_id"), F.col("hops").cast("double").alias("h")
     )

@@ -195,3 +195,17 @@ def test_propagate_matches_shortest_paths(small):
         send_to_dst=F.when(step < F.col("dst.d"), step),
     )
     assert collect_map(out.vertices, value="d") == collect_map(ops.shortest_paths(small, 3))
+
+
+def test_multi_source_search_stops_once_targets_are_found(spark):
+    g = graph_of(spark, [(i, i + 1) for i in range(12)])
+    sources = spark.createDataFrame([(0,), (5,)], "source bigint")
+    targets = spark.createDataFrame([(0, 2), (5, 6), (5, 6)], "source bigint, id bigint")
+    got = {(r.source, r.id): r.hops for r in ops.multi_source_hops(g, sources, 10, targets).collect()}
+    assert got[(0, 2)] == 2 and got[(5, 6)] == 1
+    assert (0, 10) not in got
+    full = {(r.source, r.id): r.hops for r in ops.multi_source_hops(g, sources, 10).collect()}
+    assert full[(0, 10)] == 10 and full[(0, 2)] == 2
+    unreachable = spark.createDataFrame([(5, 0)], "source bigint, id bigint")
+    capped = {(r.source, r.id): r.hops for r in ops.multi_source_hops(g, sources, 10, unreachable).collect()}
+    assert capped[(0, 10)] == 10 and (5, 0) not in capped
