@@ -9,9 +9,10 @@ coordinate is filled for every set, and two sketches agree in a share of coordin
 concentrates around the similarity of the sets.
 
 Documents that agree in a whole band are candidates.  Exact copies are set aside first and
-follow their representative.  In each band bucket, pivots are compared with the
-other members on the full sets; members already known to be in one component need
-no comparison.  Buckets that still hold several components are taken up again with more
+follow their representative.  Shingles that only one candidate has bound its similarity to all
+others, which rules out most copies with many edits at once.  In each band bucket, pivots are
+compared with the other members on the full sets; members already known to be in one component
+need no comparison.  Buckets that still hold several components are taken up again with more
 pivots until all their members have been compared, so no link is lost and a large group
 of copies costs one comparison a copy, not one a pair.
 """
@@ -35,6 +36,8 @@ from graphweave.sources.tables import read_table
 BANDS, ROWS = 20, 5
 #: Members of a bucket compared in one task with one copy of a pivot's text.
 MEMBERS_PER_COPY = 500
+#: How many times more pivots a bucket gets each time it is taken up again.
+PIVOT_GROWTH = 32
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -96,15 +99,32 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(build, "doc_id long, n_shingles long, set_key string, bands array<long>")
 
 
-def linked(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def lone_shingles(texts: DataFrame) -> DataFrame:
+    """``doc, alone``: how many of a document's shingles no other document of ``texts`` has, if any.
+
+    These count against its similarity to every other document.
+    """
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                part = batch.iloc[start : start + 500]
+                sets = [shingle_set(text) for text in part["text"]]
+                sizes = [len(own) for own in sets]
+                owners = np.repeat(part["doc_id"].to_numpy(), sizes)
+                yield pd.DataFrame({"shingle": np.concatenate(sets).astype(np.int64), "doc": owners})
+
+    owners = texts.mapInPandas(listed, "shingle long, doc long").groupBy("shingle")
+    owners = owners.agg(F.min("doc").alias("doc"), F.count("*").alias("n"))
+    return owners.where("n = 1").groupBy("doc").agg(F.count("*").alias("alone"))
+
+
+def linked(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``src, dst``) whose full shingle sets are similar enough.
 
     A pivot (``dst``) with many partners is copied once for every few hundred of them.
     """
-    ids = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    texts, _ = checkpoint(docs.join(ids, "doc_id").dropDuplicates(["doc_id"]))
     copies = pairs.groupBy("dst").agg(F.ceil(F.count("*") / MEMBERS_PER_COPY).cast("int").alias("copies"))
-    copies, _ = checkpoint(copies)
     members = (
         pairs.join(copies, "dst")
         .withColumn("copy", F.pmod(F.xxhash64("src"), "copies").cast("int"))
@@ -132,43 +152,47 @@ def linked(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def components_of_links(docs: DataFrame, buckets: DataFrame, percent: int) -> DataFrame | None:
+def components_of_links(texts: DataFrame, buckets: DataFrame, percent: int) -> DataFrame | None:
     """``id, component`` of every document linked to one with a smaller id; None without links.
 
-    ``buckets`` has a row (``key, doc``) for each member of each band bucket of two or more.
+    ``buckets`` has a row (``key, doc, size, shared``) for each member of each band bucket.
+    Members with the fewest shingles of their own come first as pivots: they are the
+    likeliest centres of a group of copies.
     """
-    links: DataFrame | None = None
     pointers: DataFrame | None = None
     pivots = 1
     buckets = buckets.withColumn("component", F.col("doc"))
+    both = F.least("shared", "pivot_shared")
+    possible = 100 * both >= percent * (F.col("size") + F.col("pivot_size") - both)
     while True:
-        first = Window.partitionBy("key").orderBy("doc")
-        chosen, _ = checkpoint(
+        first = Window.partitionBy("key").orderBy(F.col("size") - F.col("shared"), "doc")
+        chosen = (
             buckets.withColumn("place", F.row_number().over(first))
             .where(F.col("place") <= pivots)
-            .select("key", F.col("doc").alias("dst"), F.col("component").alias("other"))
+            .select("key", *[F.col(c).alias(f"pivot_{c}") for c in ("doc", "size", "shared", "component")])
         )
         pairs, seen = checkpoint(
             buckets.join(chosen, "key")
-            .where((F.col("doc") > F.col("dst")) & (F.col("component") != F.col("other")))
-            .select(F.col("doc").alias("src"), "dst")
+            .where((F.col("component") != F.col("pivot_component")) & possible)
+            .select(F.col("doc").alias("src"), F.col("pivot_doc").alias("dst"))
             .distinct(),
             n=row_count(),
         )
         if seen["n"]:
-            found, _ = checkpoint(linked(docs, pairs, percent))
-            links = found if links is None else links.unionByName(found)
-            pointers = component_pointers(links).select(F.col("u").alias("id"), F.col("v").alias("component"))
-        rest = buckets.join(chosen.select("key", F.col("dst").alias("doc")), ["key", "doc"], "left_anti")
+            found, _ = checkpoint(linked(texts, pairs, percent))
+            if pointers is not None:
+                found = found.unionByName(pointers.toDF("src", "dst"))
+            pointers = component_pointers(found).toDF("id", "component")
+        rest = buckets.join(chosen.select("key", F.col("pivot_doc").alias("doc")), ["key", "doc"], "left_anti")
         if pointers is not None:
             rest = rest.drop("component").join(pointers.withColumnRenamed("id", "doc"), "doc", "left")
             rest = rest.withColumn("component", F.coalesce("component", "doc"))
         several = rest.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-        several, left = checkpoint(several.where("a < b").select("key"), n=row_count())
+        several = several.where("a < b").select("key")
+        buckets, left = checkpoint(rest.join(several, "key").select(*buckets.columns), n=row_count())
         if not left["n"]:
             return pointers
-        buckets, _ = checkpoint(rest.join(several, "key").select("key", "doc", "component"))
-        pivots *= 4
+        pivots *= PIVOT_GROWTH
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -186,10 +210,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = every.where(F.col("set_key").isNotNull() & F.col("doc_id").isNotNull())
     copies, _ = checkpoint(sets.groupBy("set_key").agg(F.min("doc_id").alias("first")))
     members = sets.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    members = members.select(F.explode("bands").alias("key"), F.col("doc_id").alias("doc")).distinct()
-    shared, _ = checkpoint(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
-    buckets, found = checkpoint(members.join(shared, "key"), n=row_count())
-    pointers = components_of_links(docs, buckets, percent) if found["n"] else None
+    members = members.select(F.explode("bands").alias("key"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"))
+    several = members.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("key")
+    buckets, found = checkpoint(members.join(several, "key").distinct(), n=row_count())
+    pointers = None
+    if found["n"]:
+        candidates = buckets.select(F.col("doc").alias("doc_id")).distinct()
+        texts, _ = checkpoint(docs.join(candidates, "doc_id").dropDuplicates(["doc_id"]))
+        shared = F.col("size") - F.coalesce("alone", F.lit(0))
+        buckets = buckets.join(lone_shingles(texts), "doc", "left").withColumn("shared", shared).drop("alone")
+        buckets, _ = checkpoint(buckets.where(100 * F.col("shared") >= percent * F.col("size")))
+        pointers = components_of_links(texts, buckets, percent)
     out = every.join(copies, "set_key", "left")
     if pointers is None:
         component = F.coalesce("first", "doc_id")
