@@ -1,7 +1,7 @@
 """Lines of texts, normalised and hashed, and how many documents of a host share them.
 
-Lines end at line feeds.  Two lines are the same when they agree after trimming, lower-casing,
-collapsing white space and replacing digits.  Copies of a document say nothing about
+Lines end at line feeds.  Two lines are the same when they agree after trimming, lower-casing
+and replacing digits.  Copies of a document say nothing about
 how common its lines are, so documents that share their least line hash count once.
 """
 
@@ -11,22 +11,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_GAP = r"[ \t\n\x0B\f\r]+"
+_BLANKS = " \t\x0b\f\r"
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(_BLANKS))
 
 
 def line_key(line: Column) -> Column:
     """The hash of a normalised line."""
-    return F.xxhash64(F.regexp_replace(F.regexp_replace(F.lower(F.trim(line)), r"\s+", " "), "[0-9]+", "0"))
+    return F.xxhash64(F.translate(F.lower(_trimmed(line)), "123456789", "000000000"))
+
 
+def line_rows(docs: DataFrame, key: str, count_words: bool = False) -> DataFrame:
+    """A row for each line with a word: ``key``, ``source``, ``at``, ``line`` and the document's ``origin``.
 
-def line_rows(docs: DataFrame, *keep: str) -> DataFrame:
-    """A row for each line with a word: ``keep``, ``source``, ``line``, ``n_words`` and the document's ``origin``."""
-    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^ \t\x0B\f\r]"))
-    words = lambda x: F.size(F.split(F.regexp_replace(x, r"^[ \t\x0B\f\r]+|[ \t\x0B\f\r]+$", ""), WORD_GAP))
+    ``n_words`` is each line's number of words, or null unless asked for.
+    """
+    lines = F.filter(F.split("text", "\n"), lambda x: _trimmed(x) != "")
+    words = lambda x: F.size(F.split(_trimmed(x), WORD_GAP)) if count_words else F.lit(None).cast("int")
     each = F.transform(lines, lambda x: F.struct(line_key(x).alias("line"), words(x).alias("n_words")))
-    rows = docs.select(*keep, "source", each.alias("lines"))
-    rows = rows.select(*keep, "source", "lines", F.array_min("lines.line").alias("origin"))
-    return rows.select(*keep, "source", "origin", F.posexplode("lines").alias("at", "each")).select(
-        *keep, "source", "origin", "at", "each.line", "each.n_words"
+    rows = docs.select(key, "source", each.alias("lines"))
+    rows = rows.select(key, "source", "lines", F.array_min("lines.line").alias("origin"))
+    return rows.select(key, "source", "origin", F.posexplode("lines").alias("at", "each")).select(
+        key, "source", "origin", "at", "each.line", "each.n_words"
     )
 
 

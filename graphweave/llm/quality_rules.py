@@ -61,7 +61,7 @@ def quality_rules(docs: DataFrame, max_docs: int = MAX_DOCS) -> DataFrame:
     words and fails.  Repeated rows each get the same result.
     """
     row = F.xxhash64("doc_id", "text", "source").alias("row")
-    rows = line_rows(docs.select(row, "text", F.coalesce("source", F.lit("")).alias("source")), "row")
+    rows = line_rows(docs.select(row, "text", F.coalesce("source", F.lit("")).alias("source")), "row", count_words=True)
     stock = shared_lines(rows).where(F.col("n_docs") > max_docs).select("source", "line")
     removed = rows.join(stock, ["source", "line"]).select("row", "at", "n_words").distinct()
     removed = removed.groupBy("row").agg(F.sum("n_words").alias("n_removed"))

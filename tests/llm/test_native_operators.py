@@ -68,7 +68,7 @@ def test_shards_fit_and_cover_every_document(spark):
 
 
 def test_boilerplate_leaves_only_its_own_site(spark):
-    rows = [(i, f"Share  this!\nbody {chr(97 + i) * 3}\n\nend {chr(97 + i)}", "a") for i in range(10)]
+    rows = [(i, f" Share this!\t\nbody {chr(97 + i) * 3}\n\nend {chr(97 + i)}", "a") for i in range(10)]
     rows += [(20 + i, "copied page\nwith two lines", "a") for i in range(10)]
     rows += [(40, "share this!\nbody", "b"), (41, None, "a"), (42, "", None)]
     found = drop_boilerplate(docs(spark, *rows), ratio=0.5)
