@@ -13,6 +13,7 @@ import heapq
 import itertools
 import os
 import re
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,6 +26,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 BYTES_SCORE = -1e10
 #: Distinct stretches a task remembers before it starts anew.
 REMEMBERED = 300_000
+#: Segmented stretches by model; a Python worker keeps them from one task to the next.
+_SEGMENTED: dict[str, dict[str, tuple]] = {}
 
 
 class Pieces:
@@ -39,7 +42,7 @@ class Pieces:
         self.longest = max(map(len, self.known))
         if any(" " in piece.lstrip(" ") or "\n" in piece for piece in self.known):
             raise ValueError("pieces that reach over a space or a line end are not supported")
-        self.remembered: dict[str, tuple] = {}
+        self.name = uuid.uuid4().hex
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -87,13 +90,14 @@ class Pieces:
         """Ids and score of the best segmentation, and the score of the second best if there is one."""
         ids: list[int] = []
         total, gap = 0.0, None
+        remembered = _SEGMENTED.setdefault(self.name, {})
         for part in re.findall(r" *[^ \n]+| +|\n", " " + text):
-            if part not in self.remembered:
-                if len(self.remembered) >= REMEMBERED:
-                    self.remembered.clear()
+            if part not in remembered:
+                if len(remembered) >= REMEMBERED:
+                    remembered.clear()
                 two = self.nbest(part, 2)
-                self.remembered[part] = (two[0][1], two[0][0], two[0][0] - two[1][0] if len(two) > 1 else None)
-            own, score, behind = self.remembered[part]
+                remembered[part] = (two[0][1], two[0][0], two[0][0] - two[1][0] if len(two) > 1 else None)
+            own, score, behind = remembered[part]
             ids += own
             total += score
             if behind is not None and (gap is None or behind < gap):
