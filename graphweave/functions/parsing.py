@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 #: A whole number with an optional sign, in ASCII digits.  Whether it also
 #: fits a signed 64-bit integer is checked by the cast.
-LONG_PATTERN = r"^[+-]?[0-9]+$"
+LONG_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def as_long(token: Column) -> Column:
@@ -22,7 +22,7 @@ def as_long(token: Column) -> Column:
 
 def strip_trailing(text: Column, char: str) -> Column:
     """``text`` without any run of ``char`` at its end."""
-    return F.regexp_replace(text, "[" + char + "]+$", "")
+    return F.rtrim(text, F.lit(char))
 
 
 def trim_control(text: Column) -> Column:

@@ -70,6 +70,6 @@ def current_follower_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def streaming_follower_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the ``follows`` table of ``data_dir`` through the live counts; return the current table."""
     out = out_dir or new_output_dir(spark, "follower_counts")
-    follows = follow_stream(spark, data_dir, "follows.parquet")
+    follows = follow_stream(spark, f"{data_dir}/follows.parque[t]")
     start_follower_counts(follows, f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return current_follower_counts(spark, f"{out}/table")

@@ -87,7 +87,8 @@ def adjacency_table(spark: SparkSession, out_dir: str) -> Ingested:
 def streaming_user_names_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the ``name_lines`` table of ``data_dir`` through the ingest; return the parsed rows."""
     out = out_dir or new_output_dir(spark, "names_stream")
-    lines = line_stream(spark, data_dir, "name_lines.parquet")
+    # As a pattern the path may be one file or a folder of them.
+    lines = line_stream(spark, f"{data_dir}/name_lines.parque[t]")
     start_user_names_ingest(lines, f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return user_names_table(spark, f"{out}/table").rows
 
@@ -95,6 +96,6 @@ def streaming_user_names_ingest(spark: SparkSession, data_dir: str, out_dir: str
 def streaming_adjacency_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the ``adjacency_lines`` table of ``data_dir`` through the ingest; return the edges."""
     out = out_dir or new_output_dir(spark, "adjacency_stream")
-    lines = line_stream(spark, data_dir, "adjacency_lines.parquet")
+    lines = line_stream(spark, f"{data_dir}/adjacency_lines.parque[t]")
     start_adjacency_ingest(lines, f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return adjacency_table(spark, f"{out}/table").rows
