@@ -92,14 +92,11 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
 def repeats(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each neighbour pair in ``order``, whether the common prefix has ``LENGTH`` bytes."""
     view = np.lib.stride_tricks.sliding_window_view(text, LENGTH)
-    parts = [
-        (view[order[a : a + 50_000]] == view[order[a + 1 : a + 50_001]][: len(order[a : a + 50_000])]).all(axis=1)
-        for a in range(0, len(order) - 1, 50_000)
-        if len(order[a + 1 : a + 50_001]) == len(order[a : a + 50_000])
-    ]
-    done = sum(map(len, parts))
-    tail = (view[order[done:-1]] == view[order[done + 1 :]]).all(axis=1)
-    return np.concatenate([*parts, tail])
+    left, right = order[:-1], order[1:]
+    step = 50_000
+    return np.concatenate(
+        [(view[left[a : a + step]] == view[right[a : a + step]]).all(axis=1) for a in range(0, len(left), step)]
+    )
 
 
 def _sort_shard(rows: pd.DataFrame) -> pd.DataFrame:
