@@ -9,7 +9,8 @@ equal and different ones different.  A document holds a question when such match
 
 from __future__ import annotations
 
-import re
+import functools
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphweave.llm.words import SHINGLE_WORDS, hashed, windows
+from graphweave.llm.words import SHINGLE_WORDS, mix, windows
 from graphweave.sources.tables import read_table
 
 MIN_COVER = 0.8
@@ -25,39 +26,66 @@ MIN_COVER = 0.8
 MIN_LITERALS = 2
 #: Bits of the filter that spares most document windows the shuffle; its size does not depend on the data.
 FILTER_BITS = 2**22
+#: Codes of the slot types; literal words have greater ones.
 NUMBER, UNIT, NAME = 1, 2, 3
-_UNITS = frozenset("mm cm m km g kg mg l ml s min h km/h mph % $ € £ ft in lb oz °c °f".split())
-_REMEMBERED = 300_000
-
-
-class _Template(dict):
-    """The code of each word: a slot type, or the hash of a literal word."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        bare = word.strip(".,;:!?()\"'")
-        if re.search(r"\d", bare):
-            code = NUMBER
-        elif bare.lower() in _UNITS:
-            code = UNIT
-        elif bare[:1].isupper():
-            code = NAME
-        else:
-            code = int(hashed([bare.encode("utf-8", "surrogatepass")])[0]) | 4
-        self[word] = code
-        return code
-
-
-def _windows_of(text: str | None, template: _Template) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """Words, codes, and hash and position of each window with enough literal words."""
-    found = (text or "").split()
-    codes = np.fromiter(map(template.__getitem__, found), np.uint64, len(found))
-    keys = windows(codes)
-    width = min(SHINGLE_WORDS, len(found))
-    literal = np.convolve(codes > 3, np.ones(width, int), "valid") if width else np.empty(0)
-    at = np.flatnonzero(literal >= min(MIN_LITERALS, width))
-    return found, codes, keys[at], at
+UNITS = "mm cm m km g kg mg l ml s min h km/h mph % $ € £ ft in lb oz °c °f".split()
+_PUNCTUATION = ".,;:!?()\"'"
+_SPACE, _EDGE, _DIGIT, _UPPER = 1, 2, 4, 8
+
+
+@functools.cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point its class, and a random value that upper and lower case share."""
+    kinds, lower = np.zeros(sys.maxunicode + 1, np.uint8), np.arange(sys.maxunicode + 1, dtype=np.uint64)
+    for code in range(sys.maxunicode + 1):
+        char = chr(code)
+        if char.isspace():
+            kinds[code] = _SPACE
+        elif char in _PUNCTUATION:
+            kinds[code] = _EDGE
+        elif char.isdecimal():
+            kinds[code] = _DIGIT
+        elif char.isupper():
+            kinds[code], lower[code] = _UPPER, ord(char.lower()[0])
+    return kinds, mix(lower)
+
+
+@functools.cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of an odd number modulo 2**64, and their inverses."""
+    base = 0x9E3779B97F4A7C15
+    steps = np.full((2, size), [[base], [pow(base, -1, 2**64)]], np.uint64)
+    steps[:, 0] = 1
+    return tuple(np.multiply.accumulate(steps, axis=1))
+
+
+def words_of(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and code of each word without the punctuation around it.
+
+    The code is a slot type, or the hash of a literal word.  A unit is one only after a number.
+    """
+    letters = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds, values = _characters()
+    kind = kinds[letters]
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], kind == _SPACE, [True]))))
+    starts, ends = edges[::2], edges[1::2]
+    solid = np.flatnonzero(kind & (_SPACE | _EDGE) == 0)
+    first = np.minimum(np.append(solid, len(letters))[np.searchsorted(solid, starts)], ends)
+    last = np.maximum(np.append(solid, -1)[np.searchsorted(solid, ends) - 1] + 1, first)
+    # Differences of running sums hash all words at once.
+    power, inverse = _powers(1 << len(letters).bit_length())
+    total = np.append(np.uint64(0), np.cumsum(values[letters] * power[: len(letters)]))
+    codes = mix((total[last] - total[first]) * inverse[first]) | np.uint64(4)
+    digits = np.append(0, np.cumsum(kind == _DIGIT))
+    number = digits[last] > digits[first]
+    unit = np.append(False, number[:-1]) & np.isin(codes, _unit_codes()) if number.any() else number
+    name = np.append(kind, 0)[first] == _UPPER
+    return first, last, np.select([number, unit, name], [np.uint64(k) for k in (NUMBER, UNIT, NAME)], codes)
+
+
+@functools.cache
+def _unit_codes() -> np.ndarray:
+    return words_of(" ".join(UNITS))[2]
 
 
 def template_windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
@@ -67,19 +95,24 @@ def template_windows(texts: DataFrame, key: str, wanted: np.ndarray | None = Non
     """
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        template = _Template()
         for batch in batches:
             rows = []
             for number, text in zip(batch["key"], batch["text"], strict=True):
-                found, codes, keys, at = _windows_of(text, template)
+                first, last, codes = words_of(text)
+                width = min(SHINGLE_WORDS, len(codes))
+                if not width:
+                    continue
+                literals = np.append(0, np.cumsum(codes > NAME))
+                at = np.flatnonzero(literals[width:] - literals[:-width] >= min(MIN_LITERALS, width))
+                keys = windows(codes)[at]
                 n = len(keys)
                 if wanted is not None:
                     bit = keys % np.uint64(FILTER_BITS)
                     hit = (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
                     keys, at = keys[hit], at[hit]
                 for window, start in zip(keys.astype(np.int64).tolist(), at.tolist(), strict=True):
-                    span = range(start, min(start + SHINGLE_WORDS, len(found)))
-                    rows.append((number, window, start, n, [found[i].strip(".,;:!?()\"'") for i in span if codes[i] <= 3]))
+                    slots = [text[first[i] : last[i]] for i in range(start, start + width) if codes[i] <= NAME]
+                    rows.append((number, window, start, n, slots))
             yield pd.DataFrame(rows, columns=["key", "window", "at", "n", "slots"])
 
     narrow = texts.select(F.col(key).cast("long").alias("key"), "text")
