@@ -3,14 +3,15 @@
 All ways to cut a text into pieces form a lattice.  A forward Viterbi pass finds the best score
 of every prefix.  An A* search from the end backwards then uses these scores as its
 estimate of what is left; as they are exact, complete segmentations come out in order of
-score.  Pieces never reach over a space that follows other text, so texts are cut there and each distinct
-stretch is segmented once.  Characters without a piece become byte pieces, so every text decodes to itself.
+score.  Pieces never reach over a space that follows other text or from a letter to punctuation, so texts
+are cut there and each distinct stretch is segmented once.  Characters without a piece become byte pieces, so every text decodes to itself.
 """
 
 from __future__ import annotations
 
 import heapq
 import itertools
+import math
 import os
 import re
 import uuid
@@ -22,10 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from graphweave.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
+#: No piece reaches from a Latin letter to another character, or over a space after text.
+STRETCH = re.compile(r" *[A-Za-zÀ-ɏ]+| *[^ \nA-Za-zÀ-ɏ]+| +|\n")
 #: Score of a character spelled in bytes, below that of any piece.
 BYTES_SCORE = -1e10
 #: Distinct stretches a task remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 #: Segmented stretches by model; a Python worker keeps them from one task to the next.
 _SEGMENTED: dict[str, dict[str, tuple]] = {}
 
@@ -34,14 +37,15 @@ class Pieces:
     """The pieces of a model with their scores, and segmentation by them."""
 
     def __init__(self, pieces: list[tuple[int, str, float]], in_bytes: list[int]):
-        self.known = {piece: (number, score) for number, piece, score in pieces}
+        # Beginnings of pieces are listed as well, with None, to end a search for longer ones.
+        self.known: dict[str, tuple | None] = {piece[:k]: None for _, piece, _ in pieces for k in range(1, len(piece))}
+        self.known |= {piece: ((number,), score) for number, piece, score in pieces}
         self.in_bytes = in_bytes
         self.spelled = {number: piece.encode() for number, piece, _ in pieces} | {
             number: bytes([b]) for b, number in enumerate(in_bytes)
         }
-        self.longest = max(map(len, self.known))
-        if any(" " in piece.lstrip(" ") or "\n" in piece for piece in self.known):
-            raise ValueError("pieces that reach over a space or a line end are not supported")
+        if over := [piece for _, piece, _ in pieces if not STRETCH.fullmatch(piece)]:
+            raise ValueError(f"pieces that reach over a cut between stretches are not supported: {over[:5]}")
         self.name = uuid.uuid4().hex
 
     @classmethod
@@ -55,48 +59,63 @@ class Pieces:
         pieces = [(i, model.id_to_piece(i).replace("▁", " "), model.get_score(i)) for i in every if not special(i)]
         return cls(pieces, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
-    def edges(self, text: str, end: int) -> Iterator[tuple[int, tuple[int, ...], float]]:
-        """The pieces that end at ``end``: start, ids and score."""
-        for start in range(max(0, end - self.longest), end):
-            if found := self.known.get(text[start:end]):
-                yield start, (found[0],), found[1]
-        if text[end - 1] not in self.known:
-            yield end - 1, tuple(self.in_bytes[b] for b in text[end - 1].encode("utf-8", "surrogatepass")), BYTES_SCORE
+    def lattice(self, text: str) -> tuple[list[float], list[list]]:
+        """The best score of each prefix, and the pieces that end there: start, ids and score."""
+        size, known = len(text), self.known
+        into: list[list] = [[] for _ in range(size + 1)]
+        best = [0.0] + [-math.inf] * size
+        for start in range(size):
+            before = best[start]
+            if not known.get(text[start]):
+                ids = tuple(self.in_bytes[b] for b in text[start].encode("utf-8", "surrogatepass"))
+                into[start + 1].append((start, ids, BYTES_SCORE))
+                best[start + 1] = max(best[start + 1], before + BYTES_SCORE)
+            for end in range(start + 1, size + 1):
+                found = known.get(text[start:end], False)
+                if found:
+                    ids, score = found
+                    into[end].append((start, ids, score))
+                    if before + score > best[end]:
+                        best[end] = before + score
+                elif found is False:
+                    break
+        return best, into
+
+    def search(self, text: str) -> Iterator[tuple[float, list[int], float | None]]:
+        """Segmentations, best first: score, ids, and the score of the next one if there is any."""
+        best, into = self.lattice(text)
+        push, pop = heapq.heappush, heapq.heappop
+        order = 0
+        heap: list = [(-best[-1], order, len(text), 0.0, None)]
+        while heap:
+            _, _, at, behind, path = pop(heap)
+            if at:
+                for start, ids, score in into[at]:
+                    order -= 1
+                    push(heap, (-(behind + score + best[start]), order, start, behind + score, (ids, path)))
+                continue
+            found: list[int] = []
+            while path:
+                found += path[0]
+                path = path[1]
+            # The estimates are exact, so the open path in front has the score of the next segmentation.
+            yield behind, found, -heap[0][0] if heap else None
 
     def nbest(self, text: str, n: int) -> list[tuple[float, list[int]]]:
         """Up to ``n`` segmentations with their scores, best first."""
-        best, into = [0.0], []
-        for end in range(1, len(text) + 1):
-            into.append(list(self.edges(text, end)))
-            best.append(max(best[start] + score for start, _, score in into[-1]))
-        order = itertools.count()
-        heap: list = [(-best[-1], next(order), len(text), 0.0, None)]
-        found = []
-        while heap and len(found) < n:
-            _, _, at, behind, path = heapq.heappop(heap)
-            if at == 0:
-                ids = []
-                while path:
-                    ids += path[0]
-                    path = path[1]
-                found.append((behind, ids))
-                continue
-            for start, ids, score in into[at - 1]:
-                total = behind + score
-                heapq.heappush(heap, (-(total + best[start]), next(order), start, total, (ids, path)))
-        return found
+        return [(score, ids) for score, ids, _ in itertools.islice(self.search(text), n)]
 
     def encode(self, text: str) -> tuple[list[int], float, float | None]:
         """Ids and score of the best segmentation, and the score of the second best if there is one."""
         ids: list[int] = []
         total, gap = 0.0, None
         remembered = _SEGMENTED.setdefault(self.name, {})
-        for part in re.findall(r" *[^ \n]+| +|\n", " " + text):
+        for part in STRETCH.findall(" " + text):
             if part not in remembered:
                 if len(remembered) >= REMEMBERED:
                     remembered.clear()
-                two = self.nbest(part, 2)
-                remembered[part] = (two[0][1], two[0][0], two[0][0] - two[1][0] if len(two) > 1 else None)
+                score, own, after = next(self.search(part))
+                remembered[part] = (tuple(own), score, None if after is None else score - after)
             own, score, behind = remembered[part]
             ids += own
             total += score
