@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphweave.llm.lines import line_key, line_rows, shared_lines
+from graphweave.llm.lines import line_keys, shared_lines
+from graphweave.runtime import checkpoint
 from graphweave.sources.tables import read_table
 
 MAX_RATIO = 0.05
@@ -23,18 +24,20 @@ def drop_boilerplate(docs: DataFrame, ratio: float = MAX_RATIO) -> DataFrame:
     Uses ``text, source``; documents without a source form one host.  A null text stays null, and
     a page of boilerplate alone becomes empty.  Blank lines stay.
     """
-    host = F.coalesce("source", F.lit(""))
-    rows = line_rows(docs.select(F.xxhash64("text").alias("page"), "text", host.alias("source")), "page")
-    pages = rows.groupBy("source").agg(F.count_distinct("origin").alias("n_pages"))
-    common = shared_lines(rows).where(F.col("n_docs") >= MIN_PAGES).join(pages, "source")
+    host = F.coalesce("source", F.lit("")).alias("source")
+    pages, _ = checkpoint(docs.select(host, F.xxhash64("text").alias("page"), line_keys("text").alias("lines")))
+    pages = pages.select("source", "page", "lines", F.array_min("lines").alias("origin")).where("origin is not null")
+    rows = pages.select("source", "page", "origin", F.posexplode("lines").alias("at", "line")).where("line is not null")
+    totals = pages.groupBy("source").agg(F.count_distinct("origin").alias("n_pages"))
+    common = shared_lines(rows).where(F.col("n_docs") >= MIN_PAGES).join(totals, "source")
     common = common.where(F.col("n_docs") > ratio * F.col("n_pages")).select("source", "line")
-    found = rows.join(common, ["source", "line"]).groupBy("source", "page").agg(F.collect_set("line").alias("drop"))
-    columns = docs.columns
-    keyed = docs.select(F.struct("*").alias("doc"), host.alias("source"), F.xxhash64("text").alias("page"))
+    found = rows.join(common, ["source", "line"]).groupBy("source", "page").agg(F.collect_set("at").alias("drop"))
+    found, _ = checkpoint(found)  # as stored rows, so that Spark can split a page with very many copies
+    keyed = docs.select(F.struct("*").alias("doc"), host, F.xxhash64("text").alias("page"))
     keyed = keyed.join(found, ["source", "page"], "left")
-    kept = F.filter(F.split("doc.text", "\n"), lambda x: ~F.array_contains("drop", line_key(x)))
+    kept = F.filter(F.split("doc.text", "\n"), lambda _, at: ~F.array_contains("drop", at))
     text = F.when(F.col("drop").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
-    return keyed.select(*[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in columns])
+    return keyed.select(*[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
 
 
 def boilerplate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.translate(F.lower(_trimmed(line)), "123456789", "000000000"))
 
 
+def line_keys(text: str) -> Column:
+    """The keys of all lines of a text column in order, null for lines without a word."""
+    return F.transform(F.split(text, "\n"), lambda x: F.when(_trimmed(x) != "", line_key(x)))
+
+
 def line_rows(docs: DataFrame, key: str, count_words: bool = False) -> DataFrame:
     """A row for each line with a word: ``key``, ``source``, ``at``, ``line`` and the document's ``origin``.
 
