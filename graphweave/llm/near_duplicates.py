@@ -10,11 +10,11 @@ concentrates around the similarity of the sets.
 
 Documents that agree in a whole band are candidates.  Exact copies are set aside first and
 follow their representative.  Shingles that only one candidate has bound its similarity to all
-others, which rules out most copies with many edits at once.  In each band bucket, pivots are
-compared with the other members on the full sets; members already known to be in one component
-need no comparison.  Buckets that still hold several components are taken up again with more
-pivots until all their members have been compared, so no link is lost and a large group
-of copies costs one comparison a copy, not one a pair.
+others, which rules out most copies with many edits at once.  In each band bucket, all members are
+compared with one pivot on the full sets.  Two members that are similar to each other, but not both to
+the pivot, must differ from the pivot in part by the same shingles.  So only members that share
+one of their rarest differences are compared further.  No link between different components is lost,
+and a large group of copies costs about one comparison a copy, not one a pair.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphweave.llm.words import SHINGLE_WORDS, hashed, mix, windows, words
@@ -36,8 +36,6 @@ from graphweave.sources.tables import read_table
 BANDS, ROWS = 20, 5
 #: Members of a bucket compared in one task with one copy of a pivot's text.
 MEMBERS_PER_COPY = 500
-#: How many times more pivots a bucket gets each time it is taken up again.
-PIVOT_GROWTH = 32
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -119,80 +117,100 @@ def lone_shingles(texts: DataFrame) -> DataFrame:
     return owners.where("n = 1").groupBy("doc").agg(F.count("*").alias("alone"))
 
 
-def linked(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``src, dst``) whose full shingle sets are similar enough.
+def compared(texts: DataFrame, pairs: DataFrame, percent: int, differences: bool = False) -> DataFrame:
+    """The ``pairs`` (``src, dst``) compared on their full shingle sets.
 
-    A pivot (``dst``) with many partners is copied once for every few hundred of them.
+    Adds ``linked`` (similar enough), the sizes ``n_src`` and ``n_dst`` of both sets, and
+    ``apart``: if asked for, the shingles that only one of the two has, unless ``dst`` has no other partner.
+    A ``dst`` with many partners is copied once for every few hundred of them.
     """
-    copies = pairs.groupBy("dst").agg(F.ceil(F.count("*") / MEMBERS_PER_COPY).cast("int").alias("copies"))
+    partners = pairs.groupBy("dst").agg(F.count("*").alias("partners"))
+    partners, _ = checkpoint(partners.withColumn("copies", F.ceil(F.col("partners") / MEMBERS_PER_COPY).cast("int")))
     members = (
-        pairs.join(copies, "dst")
+        pairs.join(partners, "dst")
         .withColumn("copy", F.pmod(F.xxhash64("src"), "copies").cast("int"))
         .join(texts.select(F.col("doc_id").alias("src"), F.col("text").alias("member")), "src")
         .drop("copies")
     )
-    pivots = copies.join(texts.withColumnRenamed("doc_id", "dst"), "dst").select(
+    pivots = partners.join(texts.withColumnRenamed("doc_id", "dst"), "dst").select(
         "dst", F.col("text").alias("pivot"), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
     )
 
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, own = None, np.empty(0, np.uint64)
         for batch in batches:
-            keep = []
-            for dst, pivot, member in zip(batch["dst"], batch["pivot"], batch["member"], strict=True):
+            rows = []
+            for dst, pivot, member, n in zip(batch["dst"], batch["pivot"], batch["member"], batch["partners"], strict=True):
                 if dst != last:
                     last, own = dst, shingle_set(pivot)
                 other = shingle_set(member)
-                both = len(np.intersect1d(own, other, assume_unique=True))
-                keep.append(100 * both >= percent * (len(own) + len(other) - both))
-            yield batch.loc[keep, ["src", "dst"]]
+                apart = np.setxor1d(own, other, assume_unique=True)
+                both = (len(own) + len(other) - len(apart)) // 2
+                linked = 100 * both >= percent * (both + len(apart))
+                rows.append((linked, len(other), len(own), apart.astype(np.int64) if differences and n > 1 else []))
+            out = pd.DataFrame(rows, columns=["linked", "n_src", "n_dst", "apart"])
+            out.insert(0, "dst", batch["dst"].to_numpy())
+            out.insert(0, "src", batch["src"].to_numpy())
+            yield out
+
+    return members.join(pivots, ["dst", "copy"]).select("src", "dst", "pivot", "member", "partners").mapInPandas(
+        compare, "src long, dst long, linked boolean, n_src long, n_dst long, apart array<long>"
+    )
 
-    return members.join(pivots, ["dst", "copy"]).select("src", "dst", "pivot", "member").mapInPandas(
-        verify, "src long, dst long"
+
+def pairs_by_differences(seen: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``src, dst``) of members of one pivot that may be linked, though not both are linked to it.
+
+    For sets A and B and a pivot P, the shingles in which A and B differ are those in which
+    just one of them differs from P.  If B is not linked to P but to A, then A and B share
+    at least ``common`` differences from P.  Leaving out all but ``common - 1`` of A's differences
+    therefore still leaves a shared one, so the rarest of them suffice to find B.
+    """
+    less, more = 100 - percent, 100 + percent
+    each = seen.select("dst", "src", "linked", F.explode("apart").alias("shingle"))
+    found = each.groupBy("dst", "shingle").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked"))
+    found, _ = checkpoint(found.where("n > 1 and not all_linked").drop("all_linked"))
+    shared = each.join(found, ["dst", "shingle"]).groupBy("dst", "src")
+    shared = shared.agg(F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("shared"))
+    apart = F.size("apart")
+    members, _ = checkpoint(
+        seen.withColumn("apart", apart)
+        .join(shared, ["dst", "src"])
+        .withColumn("common", F.floor((more * F.col("apart") + less * (F.col("n_dst") - F.col("n_src"))) / (2 * more)) + 1)
+        .where(F.size("shared") >= F.col("common"))
+        .select("dst", "src", "linked", "apart", "common", "shared", F.col("n_src").alias("size"), F.size("shared").alias("most"))
+    )
+    rarest = F.slice("shared", F.lit(1), (F.col("most") - F.col("common") + 1).cast("int"))
+    one = members.withColumn("shingle", F.explode(rarest)).drop("shared", "common").alias("one")
+    other = members.where("not linked").withColumn("shingle", F.explode("shared")).drop("shared", "common", "linked")
+    other = other.select("dst", "shingle", *[F.col(c).alias(f"other_{c}") for c in ("src", "apart", "size", "most")])
+    needed = more * (F.col("apart") + F.col("other_apart")) - less * (F.col("size") + F.col("other_size"))
+    return (
+        one.join(other, ["dst", "shingle"])
+        .where((F.col("src") < F.col("other_src")) | (F.col("linked") & (F.col("src") != F.col("other_src"))))
+        .where(2 * more * F.least("most", "other_most") >= needed)
+        .select("src", F.col("other_src").alias("dst"))
+        .distinct()
     )
 
 
-def components_of_links(texts: DataFrame, buckets: DataFrame, percent: int) -> DataFrame | None:
-    """``id, component`` of every document linked to one with a smaller id; None without links.
+def components_of_links(texts: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
+    """``id, component`` of every document linked to one with a smaller id.
 
     ``buckets`` has a row (``key, doc, size, shared``) for each member of each band bucket.
-    Members with the fewest shingles of their own come first as pivots: they are the
-    likeliest centres of a group of copies.
+    The member with the fewest shingles of its own is the pivot: it is the likeliest centre of a
+    group of copies.
     """
-    pointers: DataFrame | None = None
-    pivots = 1
-    buckets = buckets.withColumn("component", F.col("doc"))
-    both = F.least("shared", "pivot_shared")
-    possible = 100 * both >= percent * (F.col("size") + F.col("pivot_size") - both)
-    while True:
-        first = Window.partitionBy("key").orderBy(F.col("size") - F.col("shared"), "doc")
-        chosen = (
-            buckets.withColumn("place", F.row_number().over(first))
-            .where(F.col("place") <= pivots)
-            .select("key", *[F.col(c).alias(f"pivot_{c}") for c in ("doc", "size", "shared", "component")])
-        )
-        pairs, seen = checkpoint(
-            buckets.join(chosen, "key")
-            .where((F.col("component") != F.col("pivot_component")) & possible)
-            .select(F.col("doc").alias("src"), F.col("pivot_doc").alias("dst"))
-            .distinct(),
-            n=row_count(),
-        )
-        if seen["n"]:
-            found, _ = checkpoint(linked(texts, pairs, percent))
-            if pointers is not None:
-                found = found.unionByName(pointers.toDF("src", "dst"))
-            pointers = component_pointers(found).toDF("id", "component")
-        rest = buckets.join(chosen.select("key", F.col("pivot_doc").alias("doc")), ["key", "doc"], "left_anti")
-        if pointers is not None:
-            rest = rest.drop("component").join(pointers.withColumnRenamed("id", "doc"), "doc", "left")
-            rest = rest.withColumn("component", F.coalesce("component", "doc"))
-        several = rest.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-        several = several.where("a < b").select("key")
-        buckets, left = checkpoint(rest.join(several, "key").select(*buckets.columns), n=row_count())
-        if not left["n"]:
-            return pointers
-        pivots *= PIVOT_GROWTH
+    pivots = buckets.groupBy("key").agg(F.min(F.struct(F.col("size") - F.col("shared"), "doc"))["doc"].alias("dst"))
+    pivots, _ = checkpoint(pivots)
+    pairs = buckets.join(pivots, "key").where("doc != dst").select(F.col("doc").alias("src"), "dst").distinct()
+    pairs, _ = checkpoint(pairs)
+    seen, _ = checkpoint(compared(texts, pairs, percent, differences=True))
+    further, n = checkpoint(pairs_by_differences(seen, percent), n=row_count())
+    links = seen.where("linked").select("src", "dst")
+    if n["n"]:
+        links = links.unionByName(compared(texts, further, percent).where("linked").select("src", "dst"))
+    return component_pointers(links).toDF("id", "component")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:

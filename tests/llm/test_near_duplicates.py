@@ -75,3 +75,18 @@ def test_every_coordinate_is_filled_and_agreement_follows_similarity():
     both, a, b = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (800, 100, 100))
     agree = np.mean(sketch(np.append(both, a), 1000) == sketch(np.append(both, b), 1000))
     assert abs(agree - 0.8) < 0.06
+
+
+def test_members_linked_to_each_other_but_not_to_the_centre(spark):
+    random.seed(11)
+    base = [f"w{i}" for i in range(100)]
+    edits = [(k, random.randrange(100), random.choice(("drop", "swap", "add"))) for k in range(14)]
+    rows = [(0, " ".join(base))]
+    for n in range(1, 150):
+        words = [[w] for w in base]
+        for k, place, kind in random.sample(edits, random.choice((1, 2, 3, 4, 5))):
+            words[place] = {"drop": [], "swap": [f"new{k}"], "add": [base[place], f"new{k}"]}[kind]
+        rows.append((n, " ".join(w for part in words for w in part)))
+    found = result(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found == expected(rows)
+    assert len({c for _, c, _ in found.values()}) > 1
