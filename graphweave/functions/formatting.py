@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+_SCI = r"^(-?)([0-9])\.([0-9]+)[eE]([-+]?[0-9]+)$"
 
 
 def format_double(x: Column) -> Column:
@@ -13,11 +13,12 @@ def format_double(x: Column) -> Column:
 
     At least one digit follows the point (``2.0``, ``12.5``, ``-0.3``,
     ``0.0001``, ``12345678.0``); infinities read ``Infinity`` and
-    ``-Infinity``, and null stays null.  Spark's own double-to-string cast
-    already gives the shortest digits but switches to exponent form outside
-    [1e-3, 1e7); this moves the point back into place with string functions.
+    ``-Infinity``, and null stays null.  The double-to-string cast sometimes gives
+    17 digits where 16 would do, so 16 are tried first.  String functions then move
+    the point of the exponent form into place.
     """
-    s = x.cast("string")
+    short = F.format_string("%.15e", x)
+    s = F.when(short.try_cast("double") == x, short).otherwise(x.cast("string"))
     sign = F.regexp_extract(s, _SCI, 1)
     lead = F.regexp_extract(s, _SCI, 2)
     frac = F.regexp_replace(F.regexp_extract(s, _SCI, 3), "0+$", "")

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from graphweave.functions.formatting import format_double, format_edge_line, format_vertex_line
+from graphweave.plans.routes import export_graph_text
 
 
 def python_plain(x: float) -> str:
@@ -27,7 +28,7 @@ def python_plain(x: float) -> str:
 
 
 def test_format_double_examples(spark):
-    values = [2.0, 12.5, -0.3, 0.0, 1e7, 1.5e-4, 0.002, 123456789.125, 1e22, -2.5e-7, float("inf"), 24.499999999999996]
+    values = [2.0, 12.5, -0.3, 0.0, 1e7, 1.5e-4, 0.002, 123456789.125, 1e22, -2.5e-7, float("inf"), 24.499999999999996, 5.684341886080802e-14, -0.0]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(format_double(F.col("x"))).collect()]
     assert got == [python_plain(v) for v in values]
@@ -55,3 +56,11 @@ def test_vertex_and_edge_lines(spark):
         format_edge_line(F.col("id"), F.col("dst"), F.col("w")).alias("e"),
     ).collect()
     assert [tuple(r) for r in rows] == [("(3,North Hill)", "Edge(3,17,4.5)"), ("(99,null)", "Edge(99,1,null)")]
+
+
+def test_exported_label_with_a_line_break_is_one_row(spark, tmp_path):
+    spark.createDataFrame([(1, "two\nlines")], "site_id long, label string").write.parquet(f"{tmp_path}/sites.parquet")
+    routes = spark.createDataFrame([], "src_site long, dst_site long, weight double")
+    routes.write.parquet(f"{tmp_path}/routes.parquet")
+    rows = export_graph_text(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert [tuple(r) for r in rows] == [("vertices", "(1,two\nlines)")]
