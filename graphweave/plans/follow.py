@@ -341,7 +341,7 @@ def repeated_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def isolated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct account ids that neither follow nor are followed: ``id``."""
     accounts = read_table(spark, data_dir, "accounts").select(F.col("account_id").alias("id")).distinct()
-    return accounts.join(ops.endpoint_ids(follow_edges(spark, data_dir).edges), "id", "left_anti")
+    return accounts.join(ops.endpoint_ids(follow_edges(spark, data_dir).edges).distinct(), "id", "left_anti")
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,7 +361,7 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit("self_loops").alias("metric"), F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("value")
         ),
         g.vertices.select("id")
-        .join(ops.endpoint_ids(follows), "id", "left_anti")
+        .join(ops.endpoint_ids(follows).distinct(), "id", "left_anti")
         .agg(F.lit("isolated_vertices").alias("metric"), F.count(F.lit(1)).alias("value")),
         ops.connected_components(g)
         .where(F.col("id") == F.col("component"))
