@@ -163,8 +163,9 @@ def pairs_by_differences(seen: DataFrame, percent: int) -> DataFrame:
 
     For sets A and B and a pivot P, the shingles in which A and B differ are those in which
     just one of them differs from P.  If B is not linked to P but to A, then A and B share
-    at least ``common`` differences from P.  Leaving out all but ``common - 1`` of A's differences
-    therefore still leaves a shared one, so the rarest of them suffice to find B.
+    at least ``common`` differences from P, a number that follows from A and P.  Leaving out any ``common - 1``
+    of A's differences therefore still leaves a shared one, so the rarest of them suffice to find B.
+    B itself must have ``common`` shared differences of its own only if A is not linked to P either.
     """
     less, more = 100 - percent, 100 + percent
     each = seen.select("dst", "src", "linked", F.explode("apart").alias("shingle"))
@@ -177,17 +178,17 @@ def pairs_by_differences(seen: DataFrame, percent: int) -> DataFrame:
         seen.withColumn("apart", apart)
         .join(shared, ["dst", "src"])
         .withColumn("common", F.floor((more * F.col("apart") + less * (F.col("n_dst") - F.col("n_src"))) / (2 * more)) + 1)
-        .where(F.size("shared") >= F.col("common"))
         .select("dst", "src", "linked", "apart", "common", "shared", F.col("n_src").alias("size"), F.size("shared").alias("most"))
+        .withColumn("enough", F.col("most") >= F.col("common"))
     )
     rarest = F.slice("shared", F.lit(1), (F.col("most") - F.col("common") + 1).cast("int"))
-    one = members.withColumn("shingle", F.explode(rarest)).drop("shared", "common").alias("one")
+    one = members.where("enough").withColumn("shingle", F.explode(rarest)).drop("shared", "common", "enough")
     other = members.where("not linked").withColumn("shingle", F.explode("shared")).drop("shared", "common", "linked")
-    other = other.select("dst", "shingle", *[F.col(c).alias(f"other_{c}") for c in ("src", "apart", "size", "most")])
+    other = other.select("dst", "shingle", *[F.col(c).alias(f"other_{c}") for c in ("src", "apart", "size", "most", "enough")])
     needed = more * (F.col("apart") + F.col("other_apart")) - less * (F.col("size") + F.col("other_size"))
     return (
         one.join(other, ["dst", "shingle"])
-        .where((F.col("src") < F.col("other_src")) | (F.col("linked") & (F.col("src") != F.col("other_src"))))
+        .where(F.col("linked") | (F.col("other_enough") & (F.col("src") < F.col("other_src"))))
         .where(2 * more * F.least("most", "other_most") >= needed)
         .select("src", F.col("other_src").alias("dst"))
         .distinct()

@@ -90,3 +90,17 @@ def test_members_linked_to_each_other_but_not_to_the_centre(spark):
     found = result(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
     assert found == expected(rows)
     assert len({c for _, c, _ in found.values()}) > 1
+
+
+def test_member_linked_only_to_a_copy_of_the_centre(spark):
+    rows = []
+    for group in range(12):
+        centre = [f"g{group}w{i}" for i in range(504)]
+        changed = lambda words, places, name: [f"{name}{i}" if i in places else w for i, w in enumerate(words)]
+        near = changed(centre, {250}, f"g{group}near")
+        far = changed(near, set(range(20, 180, 20)), f"g{group}far")
+        copies = [changed(centre, {300 + 20 * k}, f"g{group}copy{k}") for k in range(3)]
+        rows += [(10 * group + k, " ".join(words)) for k, words in enumerate([centre, *copies, near, far])]
+    found = result(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found == expected(rows)
+    assert len({c for _, c, _ in found.values()}) == 12
