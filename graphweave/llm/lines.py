@@ -2,7 +2,7 @@
 
 Lines end at line feeds.  Two lines are the same when they agree after trimming, lower-casing
 and replacing digits.  Copies of a document say nothing about
-how common its lines are, so documents that share their least line hash count once.
+how common its lines are, so documents with the same lines in the same order count once.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def line_rows(docs: DataFrame, key: str, count_words: bool = False) -> DataFrame
     words = lambda x: F.size(F.split(_trimmed(x), WORD_GAP)) if count_words else F.lit(None).cast("int")
     each = F.transform(lines, lambda x: F.struct(line_key(x).alias("line"), words(x).alias("n_words")))
     rows = docs.select(key, "source", each.alias("lines"))
-    rows = rows.select(key, "source", "lines", F.array_min("lines.line").alias("origin"))
+    rows = rows.select(key, "source", "lines", F.xxhash64("lines.line").alias("origin"))
     return rows.select(key, "source", "origin", F.posexplode("lines").alias("at", "each")).select(
         key, "source", "origin", "at", "each.line", "each.n_words"
     )

@@ -50,6 +50,15 @@ def test_documents_of_stock_lines_are_rejected(spark):
     assert kept == {i: i % 2 == 0 for i in range(12)} | {99: True}
 
 
+def test_stock_lines_are_found_whatever_their_hash(spark):
+    word = lambda *key: "".join(chr(97 + k) for k in key)
+    stock = lambda host: " ".join(["stock", word(host)] * 30)
+    own = lambda host, i: " ".join(word(host, i, k // 26, k % 26) for k in range(20))
+    rows = [(10 * host + i, f"{stock(host)}\n{own(host, i)}", word(host)) for host in range(20) for i in range(6)]
+    found = quality_rules(docs(spark, *rows), max_docs=5).collect()
+    assert {r.n_words_left for r in found} == {20}
+
+
 def test_shards_fit_and_cover_every_document(spark):
     rows = [(i, "x" * (i % 50), None) for i in range(2000)] + [(5000, "y" * 3000, None), (None, None, None)]
     rows += [(7, "same" * 20, None)] * 40
