@@ -26,7 +26,8 @@ def drop_boilerplate(docs: DataFrame, ratio: float = MAX_RATIO) -> DataFrame:
     """
     host = F.coalesce("source", F.lit("")).alias("source")
     pages, _ = checkpoint(docs.select(host, F.xxhash64("text").alias("page"), line_keys("text").alias("lines")))
-    pages = pages.select("source", "page", "lines", F.array_min("lines").alias("origin")).where("origin is not null")
+    pages = pages.where(F.array_min("lines").isNotNull())
+    pages = pages.select("source", "page", "lines", F.xxhash64(F.array_compact("lines")).alias("origin"))
     rows = pages.select("source", "page", "origin", F.posexplode("lines").alias("at", "line")).where("line is not null")
     totals = pages.groupBy("source").agg(F.count_distinct("origin").alias("n_pages"))
     common = shared_lines(rows).where(F.col("n_docs") >= MIN_PAGES).join(totals, "source")

@@ -86,3 +86,11 @@ def test_boilerplate_leaves_only_its_own_site(spark):
     assert texts[0] == "body aaa\n\nend a" and texts[40] == "share this!\nbody"
     assert texts[20] == "copied page\nwith two lines" and texts[41] is None and texts[42] == ""
     assert len(texts) == len(rows)
+
+
+def test_boilerplate_on_part_of_a_site_is_found_whatever_its_hash(spark):
+    word = lambda *key: "".join(chr(97 + k) for k in key)
+    page = lambda host, i: f"own {word(host, i)}" + (f"\nshare {word(host)}" if i < 10 else "")
+    rows = [(20 * host + i, page(host, i), word(host)) for host in range(20) for i in range(20)]
+    found = drop_boilerplate(docs(spark, *rows), ratio=0.45).collect()
+    assert {r.doc_id: r.text for r in found} == {i: f"own {word(i // 20, i % 20)}" for i in range(400)}
