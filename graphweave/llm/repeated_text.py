@@ -6,6 +6,9 @@ whose fragment occurs again are looked at further.  Equal runs are reduced to th
 the distinct ones of a fragment meet in one shard.  There their suffixes are sorted in two stages: those smaller than
 the suffix after them are sorted directly, and one scan over the buckets of first bytes induces the
 rest.  Neighbours with a common prefix of ``LENGTH`` bytes are repeats.
+
+A fragment near the edge of a widespread passage has a distinct run in every document, too many for one
+shard.  The runs of such a fragment are split into their strings, which Spark groups by their bytes.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from graphweave.sources.tables import read_table
 
 LENGTH = 100
 FRAGMENT = 32
-#: Distinct runs sorted together in one shard.
+#: Distinct runs sorted together in one shard, and the most that one fragment may bring there.
 SHARD_RUNS = 20_000
 
 
@@ -119,6 +122,18 @@ def _sort_shard(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": docs, "start": starts, "again": again})
 
 
+def _group_strings(rows: DataFrame) -> DataFrame:
+    """As ``_sort_shard``, for any number of runs; a run whose strings all occur earlier is left out."""
+    last = F.octet_length("body") - LENGTH
+    strings = F.transform(F.sequence(F.lit(0), last), lambda i: F.col("body").substr(i + 1, F.lit(LENGTH)))
+    each = rows.select("doc_id", "start", last.alias("last"), F.posexplode(strings).alias("at", "string"))
+    place = F.struct("doc_id", (F.col("start") + F.col("at")).alias("at"), "start", "last")
+    firsts = each.groupBy("string").agg(F.min(place).alias("first")).select("first.*")
+    firsts = firsts.groupBy("doc_id", "start", "last").agg(F.collect_set("at").alias("new"))
+    every = F.sequence("start", F.col("start") + F.col("last"))
+    return firsts.select("doc_id", "start", F.array_except(every, "new").alias("again"))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, kept, n_bytes, n_removed, n_spans``: texts (UTF-8) without strings seen earlier.
 
@@ -138,9 +153,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"key": keys, "doc_id": owners, "start": starts, "n": n, "held": held})
 
     every = docs.where("doc_id is not null").mapInPandas(cut, "key long, doc_id long, start int, n int, held int")
-    twice = every.groupBy("key").agg(F.sum("held").alias("times")).where("times > 1").select("key")
-    flagged = every.join(twice, "key").groupBy("doc_id").agg(F.collect_set(F.struct("start", "n", "key")).alias("runs"))
-    flagged, seen = checkpoint(flagged, n=F.sum(F.size("runs")), rows=row_count())
+    twice = every.groupBy("key").agg(F.sum("held").alias("times"), (F.count("*") > SHARD_RUNS).alias("hot"))
+    flagged = every.join(twice.where("times > 1"), "key").groupBy("doc_id")
+    flagged = flagged.agg(F.collect_set(F.struct("start", "n", "key", "hot")).alias("runs"))
+    n_hot = F.sum(F.size(F.filter("runs", lambda r: r["hot"])))
+    flagged, seen = checkpoint(flagged, n=F.sum(F.size("runs")), n_hot=n_hot, rows=row_count())
     joined = docs.join(flagged, "doc_id", "left")
 
     def bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,11 +167,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 rows = [(r["key"], number, r["start"], raw[r["start"] : r["start"] + r["n"] + LENGTH - 1]) for r in own]
                 yield pd.DataFrame(rows, columns=["key", "doc_id", "start", "body"])
 
-    parts = joined.where("runs is not null").mapInPandas(bodies, "key long, doc_id long, start int, body binary")
-    firsts = parts.groupBy("key", "body").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    def first_runs(hot: bool) -> DataFrame:
+        chosen = joined.withColumn("runs", F.filter("runs", lambda r: r["hot"] == hot)).where(F.size("runs") > 0)
+        parts = chosen.mapInPandas(bodies, "key long, doc_id long, start int, body binary")
+        firsts = parts.groupBy("key", "body").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        return firsts.select("key", "body", "first.doc_id", "first.start")
+
     shard = F.pmod("key", F.lit((seen["n"] or 0) // SHARD_RUNS + 1)).alias("shard")
-    firsts = firsts.select(shard, "body", "first.doc_id", "first.start").groupBy("shard")
+    firsts = first_runs(hot=False).select(shard, "body", "doc_id", "start").groupBy("shard")
     firsts = firsts.applyInPandas(_sort_shard, "doc_id long, start int, again array<int>")
+    if seen["n_hot"]:
+        firsts = firsts.unionByName(_group_strings(first_runs(hot=True)))
     own = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "again")).alias("firsts"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

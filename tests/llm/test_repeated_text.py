@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from graphweave.llm import repeated_text
 from graphweave.llm.repeated_text import LENGTH, remove_repeats, suffix_order
 
 
@@ -47,3 +48,22 @@ def test_removal_equals_looking_up_every_string(spark):
     found = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeats(df).collect()}
     assert found == expected(rows)
     assert remove_repeats(df.limit(0)).count() == 0
+
+
+def test_no_shard_holds_all_runs_at_the_edge_of_a_common_passage(spark, monkeypatch):
+    random.seed(8)
+    own = lambda n: "".join(random.choice("abcdefgh ") for _ in range(n))
+    passage = own(300)
+    rows = [(i, own(120) + passage + own(120)) for i in range(400)]
+    sort_shard = repeated_text._sort_shard
+
+    def bounded(runs):
+        if len(runs) > 200:
+            raise ValueError(f"{len(runs)} runs in one shard")
+        return sort_shard(runs)
+
+    monkeypatch.setattr(repeated_text, "_sort_shard", bounded)
+    monkeypatch.setattr(repeated_text, "SHARD_RUNS", 50)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeats(df).collect()}
+    assert found == expected(rows)
