@@ -7,7 +7,8 @@ trusted text, and the probabilities go back to the blocks that asked for them.
 nor the corpus is ever held in one place.
 
 A tenth of the trusted documents is kept from training.  A language's threshold is a high quantile
-of their perplexity, and documents above it are rejected.
+of their perplexity, and documents above it are rejected.  The quantile is the one that best separates them from
+the documents labelled toxic or poor.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from graphweave.runtime import checkpoint
 from graphweave.sources.tables import read_table
 
-QUANTILE = 0.995
+#: Shares of trusted documents that a threshold may keep.
+QUANTILES = [k / 200 for k in range(180, 200)]
 BLOCK_BYTES = 16 * 2**20
 #: Probability mass that the lowest order spreads over characters never seen.
 CHARACTERS = 1_114_112
@@ -122,8 +124,37 @@ def log_probabilities(counts: DataFrame) -> DataFrame:
     return out.select("lang", "gram", F.log("p").alias("log_p"))
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """``doc_id, perplexity, threshold, kept`` of each document (``doc_id, text, lang``).
+def thresholds(judged: DataFrame) -> DataFrame:
+    """``lang, threshold, toxic_caught, clean_lost`` from documents not trained on (``lang, perplexity, kind``).
+
+    ``kind`` is clean, toxic or poor.  Of the clean documents' quantiles, the one is taken at which the mean of the shares
+    of toxic and of poor documents above it exceeds the share of clean ones by most; without either, the highest.
+    """
+    clean = F.when(F.col("kind") == "clean", F.col("perplexity"))
+    at = judged.groupBy("lang").agg(F.percentile_approx(clean, QUANTILES, 10000).alias("at"))
+
+    def choice(k: int) -> Column:
+        limit = F.get("at", F.lit(k))
+        above = lambda kind: F.avg(F.when(F.col("kind") == kind, (F.col("perplexity") > limit).cast("double")))
+        toxic, poor = above("toxic"), above("poor")
+        gain = (F.coalesce(toxic, poor, F.lit(0.0)) + F.coalesce(poor, toxic, F.lit(0.0))) / 2 - above("clean")
+        return F.struct(
+            gain.alias("gain"),
+            F.max(limit).alias("threshold"),
+            toxic.alias("toxic_caught"),
+            above("clean").alias("clean_lost"),
+        )
+
+    best = F.array_max(F.array(*[choice(k) for k in range(len(QUANTILES))])).alias("best")
+    best = judged.join(F.broadcast(at), "lang").groupBy("lang").agg(best)
+    return best.select("lang", "best.threshold", "best.toxic_caught", "best.clean_lost")
+
+
+def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, perplexity, threshold, kept, toxic_caught, clean_lost`` of each document (``doc_id, text, lang``).
+
+    The last two are shares in the document's language: of the toxic documents that the threshold
+    rejects, and of the clean ones, both among the labelled documents that it was chosen on.
 
     ``labels`` has ``doc_id, quality, toxic``.  A null or empty text has no perplexity and is rejected.  A
     language without held-out trusted documents has no threshold, and its documents are kept; a null language counts
@@ -141,10 +172,14 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
     known = listed.select("block", "lang", "gram").join(log_probabilities(counts), ["lang", "gram"])
     scored = blocks.groupBy("block").cogroup(known.groupBy("block"))
     scored, _ = checkpoint(scored.applyInPandas(_score_block, "doc_id long, lang string, perplexity double"))
-    limits = scored.join(good.where("held_out"), "doc_id").groupBy("lang")
-    limits = limits.agg(F.percentile_approx("perplexity", quantile, 10000).alias("threshold"))
+    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").alias("kind")
+    judged = labels.select("doc_id", kind).where("kind is not null").distinct()
+    judged = judged.unionByName(good.where("held_out").select("doc_id", F.lit("clean").alias("kind")))
+    limits = thresholds(scored.join(judged, "doc_id"))
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    return scored.join(limits, "lang", "left").select("doc_id", "perplexity", "threshold", kept.alias("kept"))
+    return scored.join(limits, "lang", "left").select(
+        "doc_id", "perplexity", "threshold", kept.alias("kept"), "toxic_caught", "clean_lost"
+    )
 
 
 def perplexity_report(spark: SparkSession, data_dir: str) -> DataFrame:
