@@ -84,16 +84,26 @@ def sketched(docs: DataFrame, percent: int) -> DataFrame:
     return docs.mapInPandas(build, "doc_id long, n_shingles long, set_key string, segments array<long>")
 
 
-def shared_segments(sets: DataFrame) -> DataFrame:
-    """``key, doc, size, shared``: the segments that several documents have.
+def shared_segments(sets: DataFrame, representatives: DataFrame) -> DataFrame:
+    """``key, doc, size, shared``: groups of ``representatives`` (``doc``) that have the same segment.
 
-    ``size`` counts the segments that a document entered and ``shared`` those that others entered too.
+    Segments that the same documents have are one group, named by a hash of its members.  ``size`` counts the
+    segments that a document entered and ``shared`` those that others entered too.
     """
-    entered = sets.select(F.col("doc_id").alias("doc"), F.size("segments").alias("size"), F.explode("segments").alias("key"))
-    others = Window.partitionBy("key")
-    several = entered.withColumn("least", F.min("doc").over(others)).withColumn("most", F.max("doc").over(others))
-    several, _ = checkpoint(several.where("least < most").select("key", "doc", "size").distinct())
-    return several.join(several.groupBy("doc").agg(F.count("*").alias("shared")), "doc")
+    entered = sets.select(F.col("doc_id").alias("doc"), F.size("segments").alias("size"), F.explode("segments").alias("segment"))
+    others = Window.partitionBy("segment")
+    several = (
+        entered.withColumn("least", F.min("doc").over(others))
+        .withColumn("most", F.max("doc").over(others))
+        .withColumn("key", F.bit_xor(F.xxhash64("doc")).over(others))
+        .where("least < most")
+        .groupBy("key", "doc")
+        .agg(F.max("size").alias("size"), F.count("*").alias("segments"))
+    )
+    several, _ = checkpoint(several.join(representatives, "doc", "left_semi"))
+    groups = several.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = several.groupBy("doc").agg(F.sum("segments").alias("shared"))
+    return several.drop("segments").join(groups, "key").join(shared, "doc")
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -109,8 +119,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     every, _ = checkpoint(sketched(docs, percent))
     sets = every.where(F.col("set_key").isNotNull() & F.col("doc_id").isNotNull())
     copies, _ = checkpoint(sets.groupBy("set_key").agg(F.min("doc_id").alias("first")))
-    single = sets.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    buckets, found = checkpoint(shared_segments(single), rows=row_count())
+    buckets, found = checkpoint(shared_segments(sets, copies.select(F.col("first").alias("doc"))), rows=row_count())
     out = every.drop("segments").join(copies, "set_key", "left")
     component = F.coalesce("first", "doc_id")
     if found["rows"]:

@@ -30,7 +30,7 @@ TOP_WORDS = 50
 #: Added to each count, so that no share is zero.
 PRIOR = 5
 #: Shares (words times sources) compared in one task; larger vocabularies are divided.
-BLOCK_SHARES = 1 << 20
+BLOCK_SHARES = 1 << 16
 #: Sources that one task compares with all others.
 TILE_SOURCES = 256
 #: Different words counted in a task before they are handed to Spark.
