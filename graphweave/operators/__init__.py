@@ -1,5 +1,6 @@
 """Graph operators: table transformations and iterative algorithms on a :class:`Graph`."""
 
+from graphweave.operators.communities import communities
 from graphweave.operators.components import connected_components
 from graphweave.operators.graph import (
     Graph,
@@ -17,9 +18,11 @@ from graphweave.operators.graph import (
     top_k,
     triplets,
 )
-from graphweave.operators.pagerank import pagerank, static_pagerank
+from graphweave.operators.pagerank import pagerank, personalized_pagerank, static_pagerank
 from graphweave.operators.propagate import propagate
-from graphweave.operators.shortest_paths import NegativeCycleError, shortest_paths
+from graphweave.operators.shortest_paths import NegativeCycleError, cheapest_routes, shortest_paths
+from graphweave.operators.strong_components import strongly_connected_components
+from graphweave.operators.suggestions import follow_suggestions
 from graphweave.operators.traversal import hop_distances, multi_source_hops, reachable_hops, separation_between
 from graphweave.operators.triangles import clustering_coefficient, simple_degrees, triangle_count, triangles_total
 
@@ -29,12 +32,15 @@ __all__ = [
     "aggregate_messages",
     "attach_names",
     "build_graph",
+    "cheapest_routes",
     "clustering_coefficient",
+    "communities",
     "connected_components",
     "degrees",
     "edge_view",
     "endpoint_ids",
     "filter_vertices",
+    "follow_suggestions",
     "hop_distances",
     "in_degrees",
     "map_edges",
@@ -42,12 +48,14 @@ __all__ = [
     "multi_source_hops",
     "out_degrees",
     "pagerank",
+    "personalized_pagerank",
     "propagate",
     "reachable_hops",
     "separation_between",
     "shortest_paths",
     "simple_degrees",
     "static_pagerank",
+    "strongly_connected_components",
     "top_k",
     "triangle_count",
     "triangles_total",

@@ -67,6 +67,11 @@ class SpreadLinks:
         return parts.join(self.links, ["src", "part"]).drop("part")
 
 
+def links_as_they_are(links: DataFrame) -> SpreadLinks:
+    """Stored ``links`` for only a join or two, for which laying them out anew would not pay."""
+    return SpreadLinks(links.withColumn("part", F.lit(0)), links.select("src").limit(0), 0, 0, partitions(links.sparkSession))
+
+
 def spread_links(links: DataFrame) -> SpreadLinks:
     """Lay out ``links`` (``src``, ``dst`` and any other columns) for repeated joins from senders.
 

@@ -184,6 +184,11 @@ def reachable_from(spark: SparkSession, data_dir: str, root: int = ROOT) -> Data
     return ops.reachable_hops(follow_edges(spark, data_dir), root)
 
 
+def undirected_separation(spark: SparkSession, data_dir: str, root: int = ROOT) -> DataFrame:
+    """Hops from ``root`` to every vertex when a follow in either direction counts as friendship: ``id, hops``."""
+    return ops.hop_distances(follow_graph(spark, data_dir), root, None, directed=False)
+
+
 # -- components and triangles ------------------------------------------------
 
 
@@ -239,6 +244,43 @@ def clustering_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.clustering_coefficient(follow_graph(spark, data_dir))
 
 
+def component_triangle_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangles per vertex of each weakly connected component: ``component, vertices, triangles, density``.
+
+    A triangle lies in one component and is counted at its three corners.
+    """
+    g = follow_graph(spark, data_dir)
+    counted = ops.connected_components(g).join(ops.triangle_count(g), "id").groupBy("component")
+    corners = F.sum("triangles")
+    sums = counted.agg(F.count(F.lit(1)).alias("vertices"), (corners / 3).cast("bigint").alias("triangles"))
+    return sums.withColumn("density", F.col("triangles") / F.col("vertices"))
+
+
+def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest id among the vertices that each vertex reaches and that reach it: ``id, component``."""
+    return ops.strongly_connected_components(follow_graph(spark, data_dir))
+
+
+def follow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts with many follows inside and few between: ``id, community``."""
+    return ops.communities(follow_graph(spark, data_dir))
+
+
+def follow_suggestions_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = TOP) -> DataFrame:
+    """Write up to ``k`` accounts that each account may want to follow, and return the table.
+
+    ``id, place, suggested_id, suggested_name, shared``, where ``shared`` counts the accounts that ``id`` follows and
+    that follow the suggested one.  Only ids with an accounts row are suggested.
+    """
+    g = follow_graph(spark, data_dir)
+    best = ops.follow_suggestions(g, g.names, k)
+    names = g.vertices.select(F.col("id").alias("suggested_id"), F.col("name").alias("suggested_name"))
+    out = out_dir or new_output_dir(spark, "follow_suggestions")
+    named = best.join(names, "suggested_id").select("id", "place", "suggested_id", "suggested_name", "shared")
+    named.write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reciprocity: for each id, how many other ids it follows that follow it back.
 
@@ -267,6 +309,11 @@ def static_pagerank(spark: SparkSession, data_dir: str, iterations: int = ITERAT
     return ops.static_pagerank(follow_graph(spark, data_dir), iterations)
 
 
+def personalized_pagerank(spark: SparkSession, data_dir: str, user: int = ROOT) -> DataFrame:
+    """Twenty-iteration PageRank as seen from one account: ``id, rank`` (ranks sum to 1)."""
+    return ops.personalized_pagerank(follow_graph(spark, data_dir), user, ITERATIONS)
+
+
 def top_ranked(spark: SparkSession, data_dir: str, k: int = TOP) -> DataFrame:
     """The ``k`` account rows with the highest converged rank: ``id, name, rank``."""
     g = follow_graph(spark, data_dir)

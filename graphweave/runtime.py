@@ -63,6 +63,22 @@ def checkpoint(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     return out, dict(obs.get)
 
 
+def stored(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`checkpoint`, but as a table in the shared folder, whose real size Spark knows.
+
+    A checkpoint keeps the size that Spark estimated for its plan.  In loops that join a state with what was made
+    from it, that estimate is squared in every round, until working it out takes longer than the round.
+    """
+    path = new_output_dir(df.sparkSession, "round")
+    schema = df.schema
+    if not metrics:
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(schema).parquet(path), {}
+    obs = Observation(f"round-{uuid.uuid4().hex[:12]}")
+    df.observe(obs, *[expr.alias(name) for name, expr in metrics.items()]).write.parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path), dict(obs.get)
+
+
 def row_count() -> Column:
     """An observation metric counting the rows a job wrote."""
     return F.count(F.lit(1))
