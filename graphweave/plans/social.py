@@ -27,6 +27,7 @@ from graphweave.sources.text import (
     Ingested,
     ingest_adjacency,
     ingest_user_names,
+    read_lines,
 )
 from graphweave.sources.text import (
     ingest_summary as _ingest_summary,
@@ -222,6 +223,25 @@ def social_triangle_counts(spark: SparkSession, data_dir: str, out_dir: str | No
     return _written(ops.triangle_count(export.graph), f"{export.path}/triangles")
 
 
+def user_profiles(g: Graph, tol: float = TOLERANCE) -> DataFrame:
+    """One row per vertex: ``id, name, degree, component, triangles, rank``."""
+    profile = g.vertices.select("id", "name").join(ops.degrees(g), "id", "left")
+    profile = profile.withColumn("degree", F.coalesce("degree", F.lit(0)))
+    for measure in (ops.connected_components(g), ops.triangle_count(g), ops.pagerank(g, tol)):
+        profile = profile.join(measure, "id")
+    return profile
+
+
+def user_profiles_job(spark: SparkSession, names_path: str, adjacency_path: str, out_dir: str | None = None) -> DataFrame:
+    """From a user-names and an adjacency text file to a written profile of every user.
+
+    Lines may end in a line feed, a carriage return or both.  Bad lines are quarantined beside the parsed tables.
+    """
+    out = out_dir or new_output_dir(spark, "user_profiles")
+    export = ingest_social(read_lines(spark, names_path), read_lines(spark, adjacency_path), out)
+    return _written(user_profiles(export.graph), f"{out}/profiles")
+
+
 # -- the two entry-point jobs --------------------------------------------------
 
 

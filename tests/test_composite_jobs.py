@@ -75,3 +75,18 @@ def test_job_arguments_change_the_reports(spark, small_tables, tmp_path):
     assert counts["most_connected"] == 3 and counts["separation_from"] == 5 and counts["components"] == 3
     row = job.where(F.col("report") == "separation_between").collect()
     assert all(r.id == 5306 for r in row)
+
+
+def test_profiles_from_text_files_with_any_line_end(spark, small_tables, tmp_path):
+    lines = {n: [r.line for r in spark.read.parquet(f"{small_tables}/{n}.parquet").collect()] for n in ("name_lines", "adjacency_lines")}
+    found = []
+    for number, end in enumerate(("\n", "\r", "\r\n")):
+        for name, rows in lines.items():
+            (tmp_path / f"{name}{number}").write_bytes(end.join(rows).encode())
+        profiles = social.user_profiles_job(spark, str(tmp_path / f"name_lines{number}"), str(tmp_path / f"adjacency_lines{number}"))
+        found.append({tuple(r)[:5] for r in profiles.collect()})
+        assert profiles.count() == len(found[-1])
+        total, rank = profiles.agg({"degree": "sum", "rank": "sum"}).select("sum(degree)", "sum(rank)").first()
+        assert total == 2 * social.read_adjacency(spark, small_tables).count()
+        assert abs(rank - len(found[-1])) < 1e-6
+    assert found[0] == found[1] == found[2]
