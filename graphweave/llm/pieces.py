@@ -4,19 +4,21 @@ All ways to cut a text into pieces form a lattice.  A forward Viterbi pass finds
 of every prefix.  An A* search from the end backwards then uses these scores as its
 estimate of what is left; as they are exact, complete segmentations come out in order of
 score.  Pieces never reach over a space that follows other text or from a letter to punctuation, so texts
-are cut there and each distinct stretch is segmented once.  Characters without a piece become byte pieces, so every text decodes to itself.
+are cut there, each distinct stretch is segmented once, and the best segmentations of a text are put together from those
+of its stretches.  Characters without a piece become byte pieces, so every text decodes to itself.
 """
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import itertools
 import math
 import os
 import re
-import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,10 +29,13 @@ MODEL_FILE = "piece_bpe_32k.model"
 STRETCH = re.compile(r" *[A-Za-zÀ-ɏ]+| *[^ \nA-Za-zÀ-ɏ]+| +|\n")
 #: Score of a character spelled in bytes, below that of any piece.
 BYTES_SCORE = -1e10
-#: Distinct stretches a task remembers before it starts anew.
-REMEMBERED = 600_000
-#: Segmented stretches by model; a Python worker keeps them from one task to the next.
-_SEGMENTED: dict[str, dict[str, tuple]] = {}
+#: Segmentations returned for each text.
+BEST = 2
+#: Characters of distinct stretches that a Python worker remembers before it starts anew; longer stretches than
+#: LONGEST are segmented each time.
+REMEMBERED, LONGEST = 1_000_000, 100
+#: The stretches that this worker has segmented, for one model and number of results at a time.
+_SEGMENTED: dict = {"for": None, "size": 0, "stretches": {}}
 
 
 class Pieces:
@@ -46,17 +51,25 @@ class Pieces:
         }
         if over := [piece for _, piece, _ in pieces if not STRETCH.fullmatch(piece)]:
             raise ValueError(f"pieces that reach over a cut between stretches are not supported: {over[:5]}")
-        self.name = uuid.uuid4().hex
+        self.name = hashlib.sha256(repr((pieces, in_bytes)).encode("utf-8", "surrogatepass")).hexdigest()
 
     @classmethod
     def load(cls, path: str) -> Pieces:
-        """Read a SentencePiece model with byte pieces."""
+        """Read a SentencePiece model with byte pieces.
+
+        A BPE model has no probabilities, only the order in which its pieces were merged.  That order follows their
+        frequency, so a piece gets the log-probability that Zipf's law gives its place in it.
+        """
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         every = range(model.vocab_size())
         special = lambda i: model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
         pieces = [(i, model.id_to_piece(i).replace("▁", " "), model.get_score(i)) for i in every if not special(i)]
+        if all(score == int(score) for _, _, score in pieces):
+            pieces.sort(key=lambda piece: -piece[2])
+            spread = math.log(sum(1 / place for place in range(1, len(pieces) + 1)))
+            pieces = [(i, piece, -math.log(place) - spread) for place, (i, piece, _) in enumerate(pieces, 1)]
         return cls(pieces, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
     def lattice(self, text: str) -> tuple[list[float], list[list]]:
@@ -105,55 +118,71 @@ class Pieces:
         """Up to ``n`` segmentations with their scores, best first."""
         return [(score, ids) for score, ids, _ in itertools.islice(self.search(text), n)]
 
-    def encode(self, text: str) -> tuple[list[int], float, float | None]:
-        """Ids and score of the best segmentation, and the score of the second best if there is one."""
-        ids: list[int] = []
-        total, gap = 0.0, None
-        remembered = _SEGMENTED.setdefault(self.name, {})
-        for part in STRETCH.findall(" " + text):
-            if part not in remembered:
-                if len(remembered) >= REMEMBERED:
-                    remembered.clear()
-                score, own, after = next(self.search(part))
-                remembered[part] = (tuple(own), score, None if after is None else score - after)
-            own, score, behind = remembered[part]
-            ids += own
-            total += score
-            if behind is not None and (gap is None or behind < gap):
-                gap = behind
-        return ids, total, None if gap is None else total - gap
+    def segmented(self, stretch: str, n: int) -> tuple[float, list[tuple[float, list[int]]]]:
+        """How far the second segmentation of a stretch is behind the best, and the ``n`` best."""
+        if _SEGMENTED["for"] != (self.name, n) or _SEGMENTED["size"] > REMEMBERED:
+            _SEGMENTED.update({"for": (self.name, n), "size": 0, "stretches": {}})
+        known = _SEGMENTED["stretches"]
+        if stretch not in known:
+            found = self.nbest(stretch, n)
+            own = (found[0][0] - found[1][0] if len(found) > 1 else math.inf, found)
+            if len(stretch) > LONGEST:
+                return own
+            known[stretch] = own
+            _SEGMENTED["size"] += len(stretch)
+        return known[stretch]
+
+    def encode(self, text: str, n: int = BEST) -> list[tuple[float, np.ndarray]]:
+        """Up to ``n`` segmentations of a whole text with their scores, best first."""
+        parts = [self.segmented(stretch, n) for stretch in STRETCH.findall(" " + text)]
+        # Each result is the best one but for a few stretches: how far it is behind, and which to replace.
+        results: list[tuple[float, dict[int, int]]] = [(0.0, {})]
+        for at, (gap, found) in enumerate(parts):
+            if n > 1 and (len(results) < n or gap < results[-1][0]):
+                behind = [found[0][0] - score for score, _ in found]
+                more = [(far + behind[k], changed | {at: k}) for far, changed in results for k in range(1, len(found))]
+                results = sorted(results + more, key=lambda result: result[0])[:n]
+        total = sum(found[0][0] for _, found in parts)
+        out = []
+        for far, changed in results:
+            ids = itertools.chain.from_iterable(found[changed.get(at, 0)][1] for at, (_, found) in enumerate(parts))
+            out.append((total - far, np.fromiter(ids, np.int32)))
+        return out
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` spell."""
         return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
-def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """``doc_id, ids, n_pieces, score, second_score, restored``: the best segmentation of each text.
+def encode_texts(docs: DataFrame, pieces: Pieces, n: int = BEST) -> DataFrame:
+    """``doc_id, ids, n_pieces, score, others, restored``: the ``n`` best segmentations of each text.
 
-    ``restored`` tells whether the ids decode to the text.  A null text has null ids and no pieces; an
-    empty one is the single piece that opens every text.
+    ``others`` lists the ids and scores of those after the best.  ``restored`` tells whether the ids decode to the text.
+    A null text has null ids and no pieces; an empty one is the single piece that opens every text.  Repeated
+    rows each have their result.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.iloc[start : start + 1000]
+            for start in range(0, len(batch), 500):
+                part = batch.iloc[start : start + 500]
                 rows = []
                 for text in part["text"]:
                     if text is None:
-                        rows.append((None, 0, None, None, True))
+                        rows.append((None, 0, None, [], True))
                     else:
-                        ids, score, second = pieces.encode(text)
-                        rows.append((ids, len(ids), score, second, pieces.decode(ids) == text))
-                out = pd.DataFrame(rows, columns=["ids", "n_pieces", "score", "second_score", "restored"])
+                        (score, ids), *others = pieces.encode(text, n)
+                        others = [{"score": s, "ids": i} for s, i in others]
+                        rows.append((ids, len(ids), score, others, pieces.decode(ids.tolist()) == text))
+                out = pd.DataFrame(rows, columns=["ids", "n_pieces", "score", "others", "restored"])
                 out.insert(0, "doc_id", part["doc_id"].to_numpy())
                 yield out
 
     narrow = docs.select("doc_id", "text")
     return narrow.mapInPandas(
         encode,
-        f"doc_id {dict(narrow.dtypes)['doc_id']}, ids array<int>, n_pieces long, score double, second_score double, restored boolean",
+        f"doc_id {dict(narrow.dtypes)['doc_id']}, ids array<int>, n_pieces long, score double, "
+        "others array<struct<score: double, ids: array<int>>>, restored boolean",
     )
 
 
