@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from graphweave.llm.near_duplicates import components_of_links, shingle_set
 from graphweave.llm.words import mix
-from graphweave.runtime import checkpoint, row_count
+from graphweave.runtime import broadcast_if_small, checkpoint, row_count, stored
 from graphweave.sources.tables import read_table
 
 PERCENT = 80
@@ -123,7 +123,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     out = every.drop("segments").join(copies, "set_key", "left")
     component = F.coalesce("first", "doc_id")
     if found["rows"]:
-        texts, _ = checkpoint(docs.join(buckets.select(F.col("doc").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"]))
+        candidates, ids = stored(buckets.select(F.col("doc").alias("doc_id")).distinct(), n=row_count())
+        texts, _ = stored(docs.join(broadcast_if_small(candidates, ids["n"]), "doc_id").dropDuplicates(["doc_id"]))
         pointers = components_of_links(texts, buckets, percent)
         out = out.join(pointers.withColumnRenamed("id", "first"), "first", "left")
         component = F.coalesce("component", "first", "doc_id")
