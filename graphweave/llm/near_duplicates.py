@@ -13,7 +13,7 @@ follow their representative.  Shingles that only one candidate has bound its sim
 others, which rules out most copies with many edits at once.  In each band bucket, all members are
 compared with one pivot on the full sets.  Two members that are similar to each other, but not both to
 the pivot, must differ from the pivot in part by the same shingles.  So only members that share
-one of their rarest differences are compared further.  No link between different components is lost,
+one of their rarest differences, and are not in one component yet, are compared further.  No link between different components is lost,
 and a large group of copies costs about one comparison a copy, not one a pair.
 """
 
@@ -166,11 +166,13 @@ def pairs_by_differences(seen: DataFrame, percent: int) -> DataFrame:
     at least ``common`` differences from P, a number that follows from A and P.  Leaving out any ``common - 1``
     of A's differences therefore still leaves a shared one, so the rarest of them suffice to find B.
     B itself must have ``common`` shared differences of its own only if A is not linked to P either.
+
+    ``component`` names what each member is already linked to; members of one component are not paired again.
     """
     less, more = 100 - percent, 100 + percent
-    each = seen.select("dst", "src", "linked", F.explode("apart").alias("shingle"))
-    found = each.groupBy("dst", "shingle").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked"))
-    found, _ = checkpoint(found.where("n > 1 and not all_linked").drop("all_linked"))
+    each = seen.select("dst", "src", "component", F.explode("apart").alias("shingle"))
+    found = each.groupBy("dst", "shingle").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b"))
+    found, _ = checkpoint(found.where("a < b").drop("a", "b"))
     shared = each.join(found, ["dst", "shingle"]).groupBy("dst", "src")
     shared = shared.agg(F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("shared"))
     apart = F.size("apart")
@@ -178,16 +180,17 @@ def pairs_by_differences(seen: DataFrame, percent: int) -> DataFrame:
         seen.withColumn("apart", apart)
         .join(shared, ["dst", "src"])
         .withColumn("common", F.floor((more * F.col("apart") + less * (F.col("n_dst") - F.col("n_src"))) / (2 * more)) + 1)
-        .select("dst", "src", "linked", "apart", "common", "shared", F.col("n_src").alias("size"), F.size("shared").alias("most"))
+        .select("dst", "src", "component", "linked", "apart", "common", "shared", F.col("n_src").alias("size"), F.size("shared").alias("most"))
         .withColumn("enough", F.col("most") >= F.col("common"))
     )
     rarest = F.slice("shared", F.lit(1), (F.col("most") - F.col("common") + 1).cast("int"))
     one = members.where("enough").withColumn("shingle", F.explode(rarest)).drop("shared", "common", "enough")
     other = members.where("not linked").withColumn("shingle", F.explode("shared")).drop("shared", "common", "linked")
-    other = other.select("dst", "shingle", *[F.col(c).alias(f"other_{c}") for c in ("src", "apart", "size", "most", "enough")])
+    other = other.select("dst", "shingle", *[F.col(c).alias(f"other_{c}") for c in ("src", "component", "apart", "size", "most", "enough")])
     needed = more * (F.col("apart") + F.col("other_apart")) - less * (F.col("size") + F.col("other_size"))
     return (
         one.join(other, ["dst", "shingle"])
+        .where("component != other_component")
         .where(F.col("linked") | (F.col("other_enough") & (F.col("src") < F.col("other_src"))))
         .where(2 * more * F.least("most", "other_most") >= needed)
         .select("src", F.col("other_src").alias("dst"))
@@ -207,10 +210,18 @@ def components_of_links(texts: DataFrame, buckets: DataFrame, percent: int) -> D
     pairs = buckets.join(pivots, "key").where("doc != dst").select(F.col("doc").alias("src"), "dst").distinct()
     pairs, _ = checkpoint(pairs)
     seen, _ = checkpoint(compared(texts, pairs, percent, differences=True))
-    further, n = checkpoint(pairs_by_differences(seen, percent), n=row_count())
     links = seen.where("linked").select("src", "dst")
-    if n["n"]:
-        links = links.unionByName(compared(texts, further, percent).where("linked").select("src", "dst"))
+    pointers = component_pointers(links).toDF("id", "component")
+    seen = seen.join(pointers.withColumnRenamed("id", "src"), "src", "left").withColumn("component", F.coalesce("component", "src"))
+    # Most pivots have members of one component only, which need no further look.
+    several = seen.groupBy("dst").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("dst")
+    seen, left = checkpoint(seen.join(several, "dst"), n=row_count())
+    if not left["n"]:
+        return pointers
+    further, n = checkpoint(pairs_by_differences(seen, percent), n=row_count())
+    if not n["n"]:
+        return pointers
+    links = links.unionByName(compared(texts, further, percent).where("linked").select("src", "dst"))
     return component_pointers(links).toDF("id", "component")
 
 

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from graphweave.llm import near_duplicates as near_duplicates_module
 from graphweave.llm.near_duplicates import near_duplicates, sketch
 
 
@@ -104,3 +105,23 @@ def test_member_linked_only_to_a_copy_of_the_centre(spark):
     found = result(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
     assert found == expected(rows)
     assert len({c for _, c, _ in found.values()}) == 12
+
+
+def test_comparisons_grow_with_the_members_of_two_close_groups(spark, monkeypatch):
+    made = []
+    real = near_duplicates_module.compared
+    monkeypatch.setattr(near_duplicates_module, "compared", lambda t, pairs, *a, **k: (made.append(pairs.count()), real(t, pairs, *a, **k))[1])
+    counts = []
+    for copies in (40, 80):
+        made.clear()
+        centre = [f"w{i}" for i in range(400)]
+        close = [f"other{i}" if i % 50 == 7 else w for i, w in enumerate(centre)]
+        rows = []
+        for n in range(2 * copies):
+            words = list((centre, close)[n % 2])
+            words[n // 2 * 4] = f"new{n}"
+            rows.append((n, " ".join(words)))
+        found = result(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+        assert found == expected(rows)
+        counts.append(sum(made))
+    assert counts[1] < 3 * counts[0]
