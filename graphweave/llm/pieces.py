@@ -33,8 +33,8 @@ BYTES_SCORE = -1e10
 BEST = 2
 #: Characters of distinct stretches that a Python worker remembers before it starts anew; longer stretches than
 #: LONGEST are segmented each time.
-REMEMBERED, LONGEST = 1_000_000, 100
-#: The stretches that this worker has segmented, for one model and number of results at a time.
+REMEMBERED, LONGEST = 2_000_000, 100
+#: The stretches that this worker has segmented, for one model at a time.
 _SEGMENTED: dict = {"for": None, "size": 0, "stretches": {}}
 
 
@@ -118,35 +118,34 @@ class Pieces:
         """Up to ``n`` segmentations with their scores, best first."""
         return [(score, ids) for score, ids, _ in itertools.islice(self.search(text), n)]
 
-    def segmented(self, stretch: str, n: int) -> tuple[float, list[tuple[float, list[int]]]]:
-        """How far the second segmentation of a stretch is behind the best, and the ``n`` best."""
-        if _SEGMENTED["for"] != (self.name, n) or _SEGMENTED["size"] > REMEMBERED:
-            _SEGMENTED.update({"for": (self.name, n), "size": 0, "stretches": {}})
-        known = _SEGMENTED["stretches"]
-        if stretch not in known:
-            found = self.nbest(stretch, n)
-            own = (found[0][0] - found[1][0] if len(found) > 1 else math.inf, found)
-            if len(stretch) > LONGEST:
-                return own
-            known[stretch] = own
+    def segmented(self, stretch: str) -> tuple[tuple[int, ...], float, float]:
+        """Ids and score of a stretch's best segmentation, and how far the second best is behind it."""
+        if _SEGMENTED["for"] != self.name or _SEGMENTED["size"] > REMEMBERED:
+            _SEGMENTED.update({"for": self.name, "size": 0, "stretches": {}})
+        score, ids, after = next(self.search(stretch))
+        own = (tuple(ids), score, math.inf if after is None else score - after)
+        if len(stretch) <= LONGEST:
+            _SEGMENTED["stretches"][stretch] = own
             _SEGMENTED["size"] += len(stretch)
-        return known[stretch]
+        return own
 
     def encode(self, text: str, n: int = BEST) -> list[tuple[float, np.ndarray]]:
         """Up to ``n`` segmentations of a whole text with their scores, best first."""
-        parts = [self.segmented(stretch, n) for stretch in STRETCH.findall(" " + text)]
-        # Each result is the best one but for a few stretches: how far it is behind, and which to replace.
-        results: list[tuple[float, dict[int, int]]] = [(0.0, {})]
-        for at, (gap, found) in enumerate(parts):
-            if n > 1 and (len(results) < n or gap < results[-1][0]):
-                behind = [found[0][0] - score for score, _ in found]
-                more = [(far + behind[k], changed | {at: k}) for far, changed in results for k in range(1, len(found))]
-                results = sorted(results + more, key=lambda result: result[0])[:n]
-        total = sum(found[0][0] for _, found in parts)
+        known = _SEGMENTED["stretches"] if _SEGMENTED["for"] == self.name else {}
+        stretches = STRETCH.findall(" " + text)
+        parts = [known.get(stretch) or self.segmented(stretch) for stretch in stretches]
+        # The n best results differ from the best one only in the n - 1 stretches whose second segmentation is closest.
+        results: list[tuple[float, dict[int, list[int]]]] = [(0.0, {})]
+        for at in heapq.nsmallest(n - 1, range(len(parts)), key=lambda at: parts[at][2]):
+            found = self.nbest(stretches[at], n)
+            more = [(far + found[0][0] - score, changed | {at: ids}) for far, changed in results for score, ids in found[1:]]
+            results = sorted(results + more, key=lambda result: result[0])[:n]
+        total = sum(score for _, score, _ in parts)
+        best = [ids for ids, _, _ in parts]
         out = []
         for far, changed in results:
-            ids = itertools.chain.from_iterable(found[changed.get(at, 0)][1] for at, (_, found) in enumerate(parts))
-            out.append((total - far, np.fromiter(ids, np.int32)))
+            own = [changed.get(at, ids) for at, ids in enumerate(best)] if changed else best
+            out.append((total - far, np.fromiter(itertools.chain.from_iterable(own), np.int32)))
         return out
 
     def decode(self, ids: list[int]) -> str:
