@@ -2,6 +2,7 @@
 
 from graphweave.operators.communities import communities
 from graphweave.operators.components import connected_components
+from graphweave.operators.cores import core_numbers
 from graphweave.operators.graph import (
     Graph,
     aggregate_messages,
@@ -18,9 +19,11 @@ from graphweave.operators.graph import (
     top_k,
     triplets,
 )
+from graphweave.operators.growth import growth
 from graphweave.operators.pagerank import pagerank, personalized_pagerank, static_pagerank
 from graphweave.operators.propagate import propagate
-from graphweave.operators.shortest_paths import NegativeCycleError, cheapest_routes, shortest_paths
+from graphweave.operators.reach import widest_reach
+from graphweave.operators.shortest_paths import NegativeCycleError, cheapest_routes, detours, shortest_paths
 from graphweave.operators.strong_components import strongly_connected_components
 from graphweave.operators.suggestions import follow_suggestions
 from graphweave.operators.traversal import hop_distances, multi_source_hops, reachable_hops, separation_between
@@ -36,11 +39,14 @@ __all__ = [
     "clustering_coefficient",
     "communities",
     "connected_components",
+    "core_numbers",
     "degrees",
+    "detours",
     "edge_view",
     "endpoint_ids",
     "filter_vertices",
     "follow_suggestions",
+    "growth",
     "hop_distances",
     "in_degrees",
     "map_edges",
@@ -60,4 +66,5 @@ __all__ = [
     "triangle_count",
     "triangles_total",
     "triplets",
+    "widest_reach",
 ]

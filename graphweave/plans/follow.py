@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphweave import operators as ops
+from graphweave.functions.dates import utc_day
 from graphweave.operators.graph import Graph
 from graphweave.runtime import new_output_dir
 from graphweave.sources.tables import follow_edges, follow_graph, read_table
@@ -355,6 +356,58 @@ def component_leaders(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9)
     )
 
 
+# -- growth and reach --------------------------------------------------------
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each vertex sits in the densely linked core: ``id, core``."""
+    return ops.core_numbers(follow_graph(spark, data_dir))
+
+
+def campaign_reach_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = TOP) -> DataFrame:
+    """Write ``k`` accounts that together reach many different followers.
+
+    ``place, id, name, followers, added, reached``; see :func:`graphweave.operators.reach.widest_reach`.
+    """
+    g = follow_graph(spark, data_dir)
+    chosen = ops.widest_reach(g, g.names, k)
+    names = g.names.join(F.broadcast(chosen.select("id")), "id", "left_semi").groupBy("id").agg(F.min("name").alias("name"))
+    out = out_dir or new_output_dir(spark, "campaign_reach")
+    chosen.join(names, "id").select("place", "id", "name", "followers", "added", "reached").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def network_growth_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write how the graph grew by calendar month (UTC): ``month, new_accounts, new_links, groups, largest_group``.
+
+    ``groups`` and ``largest_group`` describe all follows up to the end of the month.  Undated follows take no part.
+    """
+    day = utc_day(F.col("followed_at"))
+    dated = follow_edges(spark, data_dir).edges.where("followed_at is not null")
+    grown = ops.growth(dated.select("src", "dst", (F.year(day) * 12 + F.month(day) - 1).alias("period")))
+    month = F.make_date(F.floor(F.col("period") / 12).cast("int"), F.col("period") % 12 + 1, F.lit(1))
+    out = out_dir or new_output_dir(spark, "network_growth")
+    counts = [F.col("new_vertices").alias("new_accounts"), "new_links", "groups", "largest_group"]
+    grown.select(month.alias("month"), *counts).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def follow_graph_files_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the graph as the two text files of a social export, and return their lines: ``file, line``.
+
+    ``names`` has a line ``id<TAB>name`` for each account row with a name, in which tabs and line breaks become spaces;
+    ``adjacency`` has one line for each follower: its id, then all ids that it follows, ascending.
+    """
+    out = out_dir or new_output_dir(spark, "follow_graph_files")
+    accounts = read_table(spark, data_dir, "accounts").where("name != ''")
+    name = F.translate("name", "\t\n\r", "   ")
+    accounts.select(F.concat(F.col("account_id").cast("string"), F.lit("\t"), name)).write.text(f"{out}/names")
+    followed = read_table(spark, data_dir, "follows").groupBy("src_id").agg(F.sort_array(F.collect_list("dst_id")).alias("ids"))
+    followed.select(F.concat_ws(" ", F.col("src_id").cast("string"), F.col("ids").cast("array<string>"))).write.text(f"{out}/adjacency")
+    files = [spark.read.text(f"{out}/{f}").select(F.lit(f).alias("file"), F.col("value").alias("line")) for f in ("names", "adjacency")]
+    return files[0].unionByName(files[1])
+
+
 # -- validation --------------------------------------------------------------
 
 
