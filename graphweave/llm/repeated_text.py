@@ -2,13 +2,14 @@
 
 Any two equal strings of ``LENGTH`` bytes hold the same least-hashing fragment at the same place.
 Each document is cut into runs of strings with the same such fragment, and only runs
-whose fragment occurs again are looked at further.  Equal runs are reduced to their first occurrence;
-the distinct ones of a fragment meet in one shard.  There their suffixes are sorted in two stages: those smaller than
+whose fragment occurs again are looked at further.  Equal runs, told by 64 bits of hash beside those of their fragment,
+are reduced to their first occurrence.  Where a fragment has just one distinct run, that settles it.  Only
+the other distinct runs are sent as text, those of a fragment to one shard.  There their suffixes are sorted in two stages: those smaller than
 the suffix after them are sorted directly, and one scan over the buckets of first bytes induces the
 rest.  Neighbours with a common prefix of ``LENGTH`` bytes are repeats.
 
 A fragment near the edge of a widespread passage has a distinct run in every document, too many for one
-shard.  The runs of such a fragment are split into their strings, which Spark groups by their bytes.
+shard.  The runs of such a fragment are split into their strings, which Spark groups by 128 bits of hash.
 """
 
 from __future__ import annotations
@@ -18,31 +19,42 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphweave.llm.words import mix
-from graphweave.runtime import checkpoint, row_count
+from graphweave.runtime import stored
 from graphweave.sources.tables import read_table
 
 LENGTH = 100
 FRAGMENT = 32
 #: Distinct runs sorted together in one shard, and the most that one fragment may bring there.
 SHARD_RUNS = 20_000
+_BASE = 0x9E3779B97F4A7C15
 
 
-def runs(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Fragment key, first start, number of starts and repeats of each run of ``LENGTH``-byte strings.
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``n - 1``, modulo 2**64."""
+    factors = np.full(n, base % 2**64, np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
 
-    The last is how often the run itself holds its fragment, which is more than once in periodic text.
+
+def runs(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Fragment key, first start, number of starts, repeats and hash of each run of ``LENGTH``-byte strings.
+
+    Repeats are how often the run itself holds its fragment, which is more than once in periodic text.
     """
     if len(raw) < LENGTH:
-        return (np.empty(0, np.int64),) * 4
+        return (np.empty(0, np.int64),) * 5
     eight = np.lib.stride_tricks.sliding_window_view(np.frombuffer(raw, np.uint8), 8)
     eight = np.ascontiguousarray(eight).view(np.uint64).ravel()
     least = np.zeros(len(raw) - FRAGMENT + 1, np.uint64)
     for k in range(0, FRAGMENT, 8):
         least = mix(least ^ eight[k : k + len(least)])
+    # Weighted by position, the fragments of a stretch add up to a hash of it, wherever in the text it stands.
+    sums = np.append(np.uint64(0), np.cumsum(least * _powers(_BASE, len(least)), dtype=np.uint64))
+    back = _powers(pow(_BASE, -1, 2**64), len(least))
     fragments = np.append(least, np.zeros(2 * LENGTH, np.uint64))
     width, span = LENGTH - FRAGMENT + 1, 1
     while span < width:
@@ -56,7 +68,8 @@ def runs(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         sizes = np.diff(np.append(starts, len(least)))
     reach = np.arange(2 * width)
     held = (fragments[starts[:, None] + reach] == least[starts][:, None]) & (reach < (sizes + width - 1)[:, None])
-    return least[starts].astype(np.int64), starts, sizes, held.sum(axis=1)
+    whole = mix((sums[starts + sizes + width - 1] - sums[starts]) * back[starts] + sizes.astype(np.uint64))
+    return least[starts].astype(np.int64), starts, sizes, held.sum(axis=1), whole.astype(np.int64)
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -125,10 +138,15 @@ def _sort_shard(rows: pd.DataFrame) -> pd.DataFrame:
 def _group_strings(rows: DataFrame) -> DataFrame:
     """As ``_sort_shard``, for any number of runs; a run whose strings all occur earlier is left out."""
     last = F.octet_length("body") - LENGTH
-    strings = F.transform(F.sequence(F.lit(0), last), lambda i: F.col("body").substr(i + 1, F.lit(LENGTH)))
+
+    def hashes(i: Column) -> Column:
+        string = F.col("body").substr(i + 1, F.lit(LENGTH))
+        return F.struct(F.xxhash64(string).alias("one"), F.xxhash64(F.lit(1), string).alias("two"))
+
+    strings = F.transform(F.sequence(F.lit(0), last), hashes)
     each = rows.select("doc_id", "start", last.alias("last"), F.posexplode(strings).alias("at", "string"))
     place = F.struct("doc_id", (F.col("start") + F.col("at")).alias("at"), "start", "last")
-    firsts = each.groupBy("string").agg(F.min(place).alias("first")).select("first.*")
+    firsts = each.groupBy("string.one", "string.two").agg(F.min(place).alias("first")).select("first.*")
     firsts = firsts.groupBy("doc_id", "start", "last").agg(F.collect_set("at").alias("new"))
     every = F.sequence("start", F.col("start") + F.col("last"))
     return firsts.select("doc_id", "start", F.array_except(every, "new").alias("again"))
@@ -148,37 +166,44 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start : start + 500]
                 each = [runs(t.encode("utf-8", "surrogatepass")) for t in part["text"]]
-                keys, starts, n, held = (np.concatenate(x) for x in zip(*each, strict=True))
+                keys, starts, n, held, whole = (np.concatenate(x) for x in zip(*each, strict=True))
                 owners = np.repeat(part["doc_id"].to_numpy(), [len(x[0]) for x in each])
-                yield pd.DataFrame({"key": keys, "doc_id": owners, "start": starts, "n": n, "held": held})
-
-    every = docs.where("doc_id is not null").mapInPandas(cut, "key long, doc_id long, start int, n int, held int")
-    twice = every.groupBy("key").agg(F.sum("held").alias("times"), (F.count("*") > SHARD_RUNS).alias("hot"))
-    flagged = every.join(twice.where("times > 1"), "key").groupBy("doc_id")
-    flagged = flagged.agg(F.collect_set(F.struct("start", "n", "key", "hot")).alias("runs"))
-    n_hot = F.sum(F.size(F.filter("runs", lambda r: r["hot"])))
-    flagged, seen = checkpoint(flagged, n=F.sum(F.size("runs")), n_hot=n_hot, rows=row_count())
-    joined = docs.join(flagged, "doc_id", "left")
+                yield pd.DataFrame({"key": keys, "doc_id": owners, "start": starts, "n": n, "held": held, "whole": whole})
+
+    schema = "key long, doc_id long, start int, n int, held int, whole long"
+    every = docs.where("doc_id is not null").mapInPandas(cut, schema)
+    twice = every.groupBy("key").agg(F.sum("held").alias("times")).where("times > 1").select("key")
+    again, _ = stored(every.join(twice, "key"))
+    flagged = again.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
+
+    firsts = again.groupBy("key", "whole").agg(F.min(F.struct("doc_id", "start", "n", "held")).alias("first"))
+    firsts, _ = stored(firsts.select("key", "first.*"))
+    # A fragment with one distinct run, which holds it once, has no repeats but whole runs.
+    mixed = firsts.groupBy("key").agg(F.count("*").alias("distinct"), F.max("held").alias("held"))
+    mixed = mixed.where("distinct > 1 or held > 1").select("key", (F.col("distinct") > SHARD_RUNS).alias("hot"))
+    unsure = firsts.drop("held").join(mixed, "key")
+    hot = F.sum(F.col("hot").cast("int"))
+    unsure, seen = stored(unsure.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "key", "hot")).alias("runs"), F.count("*").alias("n"), hot.alias("n_hot")), n=F.sum("n"), n_hot=F.sum("n_hot"))
 
     def bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for number, text, own in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
                 raw = text.encode("utf-8", "surrogatepass")
-                rows = [(r["key"], number, r["start"], raw[r["start"] : r["start"] + r["n"] + LENGTH - 1]) for r in own]
-                yield pd.DataFrame(rows, columns=["key", "doc_id", "start", "body"])
+                rows = [(r["key"], r["hot"], number, r["start"], raw[r["start"] : r["start"] + r["n"] + LENGTH - 1]) for r in own]
+                yield pd.DataFrame(rows, columns=["key", "hot", "doc_id", "start", "body"])
 
-    def first_runs(hot: bool) -> DataFrame:
-        chosen = joined.withColumn("runs", F.filter("runs", lambda r: r["hot"] == hot)).where(F.size("runs") > 0)
-        parts = chosen.mapInPandas(bodies, "key long, doc_id long, start int, body binary")
-        firsts = parts.groupBy("key", "body").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-        return firsts.select("key", "body", "first.doc_id", "first.start")
+    def cut_out(hot: bool) -> DataFrame:
+        chosen = unsure.select("doc_id", F.filter("runs", lambda r: r["hot"] == hot).alias("runs")).where(F.size("runs") > 0)
+        return docs.join(chosen, "doc_id").mapInPandas(bodies, "key long, hot boolean, doc_id long, start int, body binary")
 
     shard = F.pmod("key", F.lit((seen["n"] or 0) // SHARD_RUNS + 1)).alias("shard")
-    firsts = first_runs(hot=False).select(shard, "body", "doc_id", "start").groupBy("shard")
-    firsts = firsts.applyInPandas(_sort_shard, "doc_id long, start int, again array<int>")
+    sorted_ = cut_out(hot=False).select(shard, "body", "doc_id", "start").groupBy("shard")
+    sorted_ = sorted_.applyInPandas(_sort_shard, "doc_id long, start int, again array<int>")
     if seen["n_hot"]:
-        firsts = firsts.unionByName(_group_strings(first_runs(hot=True)))
-    own = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "again")).alias("firsts"))
+        sorted_ = sorted_.unionByName(_group_strings(cut_out(hot=True)))
+    settled = firsts.join(mixed, "key", "left_anti").select("doc_id", "start", F.array().cast("array<int>").alias("again"))
+    own = sorted_.unionByName(settled).groupBy("doc_id").agg(F.collect_list(F.struct("start", "again")).alias("firsts"))
+    joined = docs.join(flagged.join(own, "doc_id", "left"), "doc_id", "left")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -200,7 +225,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield out
 
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
-    return joined.join(own, "doc_id", "left").select("doc_id", "text", "runs", "firsts").mapInPandas(remove, schema)
+    return joined.select("doc_id", "text", "runs", "firsts").mapInPandas(remove, schema)
 
 
 def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
