@@ -130,8 +130,8 @@ def _sort_shard(rows: pd.DataFrame) -> pd.DataFrame:
     found["doc"], found["at"] = docs[found["row"]], starts[found["row"]] + offset[order]
     found = found.sort_values(["group", "doc", "at"])
     later = found[found["group"].duplicated()]
-    lists = later.groupby("row")["at"].agg(lambda x: sorted(x))
-    again = [lists.get(i, []) for i in range(len(rows))]
+    later = later.sort_values(["row", "at"])
+    again = np.split(later["at"].to_numpy(np.int32), np.searchsorted(later["row"], np.arange(1, len(rows))))
     return pd.DataFrame({"doc_id": docs, "start": starts, "again": again})
 
 
@@ -187,9 +187,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for number, text, own in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
-                raw = text.encode("utf-8", "surrogatepass")
-                rows = [(r["key"], r["hot"], number, r["start"], raw[r["start"] : r["start"] + r["n"] + LENGTH - 1]) for r in own]
+            for first in range(0, len(batch), 500):
+                part, rows = batch.iloc[first : first + 500], []
+                for number, text, own in zip(part["doc_id"], part["text"], part["runs"], strict=True):
+                    raw = text.encode("utf-8", "surrogatepass")
+                    rows += [(r["key"], r["hot"], number, r["start"], raw[r["start"] : r["start"] + r["n"] + LENGTH - 1]) for r in own]
                 yield pd.DataFrame(rows, columns=["key", "hot", "doc_id", "start", "body"])
 
     def cut_out(hot: bool) -> DataFrame:
@@ -213,10 +215,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 edges = np.zeros(len(raw) + 1, np.int64)
                 known = {r["start"]: r["again"] for r in kept} if kept is not None else {}
                 for r in found if found is not None else ():
-                    starts = known.get(r["start"], range(r["start"], r["start"] + r["n"]))
-                    for at in starts:
-                        edges[at] += 1
-                        edges[at + LENGTH] -= 1
+                    again = known.get(r["start"])
+                    if again is None:  # the whole run occurs earlier
+                        edges[r["start"]] += 1
+                        edges[r["start"] + r["n"] - 1 + LENGTH] -= 1
+                    elif len(again):
+                        edges[again] += 1
+                        edges[np.asarray(again) + LENGTH] -= 1
                 gone = np.cumsum(edges)[:-1] > 0
                 spans = int((np.diff(np.append(False, gone).astype(np.int8)) == 1).sum())
                 rows.append((raw[~gone].tobytes(), len(raw), int(gone.sum()), spans))
