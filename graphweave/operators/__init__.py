@@ -20,7 +20,7 @@ from graphweave.operators.graph import (
     triplets,
 )
 from graphweave.operators.growth import growth
-from graphweave.operators.pagerank import pagerank, personalized_pagerank, static_pagerank
+from graphweave.operators.pagerank import pagerank, pagerank_strategies, personalized_pagerank, static_pagerank
 from graphweave.operators.propagate import propagate
 from graphweave.operators.reach import widest_reach
 from graphweave.operators.shortest_paths import NegativeCycleError, cheapest_routes, detours, shortest_paths
@@ -54,6 +54,7 @@ __all__ = [
     "multi_source_hops",
     "out_degrees",
     "pagerank",
+    "pagerank_strategies",
     "personalized_pagerank",
     "propagate",
     "reachable_hops",
