@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphweave import operators as ops
+from graphweave.operators import components
 from graphweave.plans.social import (
     component_report,
     ingest_social,
     most_connected_report,
     rank_report,
 )
-from helpers import collect_map, graph_of
+from helpers import collect_map, graph_of, model_components, vertices_of
 
 INF = float("inf")
 
@@ -161,6 +162,18 @@ def test_vertices_without_edges(spark):
     assert math.isclose(sum(ranks.values()), 4.0)
 
 
+def test_components_keep_most_edges_out_of_the_loop(spark, monkeypatch):
+    sizes = []
+    real = components._large_star
+    monkeypatch.setattr(components, "_large_star", lambda e: (sizes.append(e.count()), real(e))[1])
+    crowd = [(a, b) for a in range(10, 40) for b in range(10, 40)]
+    # The edges from 55 to 15 and from 72 to 62 are neither end's smallest or largest neighbour.
+    others = [(55, v) for v in (2, 15, 90)] + [(62, v) for v in (61, 72, 95)] + [(72, v) for v in (60, 96)] + [(15, 99)]
+    edges = crowd + others + [(500, 501), (7, 7)]
+    assert collect_map(ops.connected_components(graph_of(spark, edges))) == model_components(edges, [])
+    assert max(sizes) <= 2 * len(vertices_of(edges))
+
+
 def test_empty_graph(spark):
     g = graph_of(spark, [], weighted=True)
     assert ops.degrees(g).count() == 0
