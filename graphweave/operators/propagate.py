@@ -14,7 +14,8 @@ Catalyst compiles them into the round's plan:
 First every vertex updates with ``initial_msg`` and every edge may send.
 After that, only vertices that received a message update, and only edges
 with such a vertex at either end may send.  The loop ends when nothing is
-sent or after ``max_rounds`` rounds.  The vertex table is checkpointed every
+sent or after ``max_rounds`` rounds.  The edges are laid out by source once, for
+all rounds.  The vertex table is checkpointed every
 round, with the number of messages observed by the same job.
 """
 
@@ -26,25 +27,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphweave.operators.graph import Graph
+from graphweave.operators.links import SpreadLinks, spread_links
 from graphweave.runtime import checkpoint, row_count
 
 Update = Callable[[Column, Column], Column]
 Merge = Callable[[Column], Column]
 
 
-def _triplets(vertices: DataFrame, edges: DataFrame, state: str) -> DataFrame:
+def _triplets(vertices: DataFrame, n: int, links: SpreadLinks, columns: list[str], state: str) -> DataFrame:
+    """The columns ``src, edge, dst``; the structs are made last, so that no value moves twice in one row."""
+
     def side(name: str) -> DataFrame:
-        return vertices.select(
-            F.col("id").alias(f"{name}_key"),
-            F.struct(F.col("id"), F.col(state), F.col("_active")).alias(name),
-        )
-
-    e = edges.select(
-        F.col("src").alias("src_key"),
-        F.col("dst").alias("dst_key"),
-        F.struct(*[F.col(c) for c in edges.columns]).alias("edge"),
-    )
-    return e.join(side("src"), "src_key").join(side("dst"), "dst_key").select("src", "edge", "dst")
+        return vertices.select(F.col("id").alias(name), F.col(state).alias(f"_{name}_state"), F.col("_active").alias(f"_{name}_active"))
+
+    def end(name: str) -> Column:
+        return F.struct(F.col(name).alias("id"), F.col(f"_{name}_state").alias(state), F.col(f"_{name}_active").alias("_active")).alias(name)
+
+    t = links.join(side("src"), n).join(side("dst"), "dst")
+    return t.select(end("src"), F.struct(*columns).alias("edge"), end("dst"))
 
 
 def propagate(
@@ -70,29 +70,33 @@ def propagate(
     first = g.vertices.select(
         "id", *others, update(F.col(state), initial_msg).alias(state), F.lit(True).alias("_active")
     )
-    vertices, _ = checkpoint(first)
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        t = _triplets(vertices.select("id", state, "_active"), g.edges, state)
-        t = t.where(F.col("src._active") | F.col("dst._active"))
-        sent = []
-        if send_to_dst is not None:
-            sent.append(t.select(F.col("dst.id").alias("id"), send_to_dst.alias("msg")))
-        if send_to_src is not None:
-            sent.append(t.select(F.col("src.id").alias("id"), send_to_src.alias("msg")))
-        msgs = sent[0] if len(sent) == 1 else sent[0].unionByName(sent[1])
-        merged = msgs.where(F.col("msg").isNotNull()).groupBy("id").agg(merge(F.col("msg")).alias("msg"))
-        merged, m = checkpoint(merged, n=row_count())
-        if m["n"] == 0:
-            break
-        rounds += 1
-        step = vertices.join(merged, "id", "left").select(
-            "id",
-            *others,
-            F.when(F.col("msg").isNotNull(), update(F.col(state), F.col("msg")))
-            .otherwise(F.col(state))
-            .alias(state),
-            F.col("msg").isNotNull().alias("_active"),
-        )
-        vertices, _ = checkpoint(step)
+    vertices, m = checkpoint(first, n=row_count())
+    n, rounds = m["n"], 0
+    links = spread_links(g.edges)
+    try:
+        while max_rounds is None or rounds < max_rounds:
+            t = _triplets(vertices, n, links, g.edges.columns, state)
+            t = t.where(F.col("src._active") | F.col("dst._active"))
+            sent = []
+            if send_to_dst is not None:
+                sent.append(t.select(F.col("dst.id").alias("id"), send_to_dst.alias("msg")))
+            if send_to_src is not None:
+                sent.append(t.select(F.col("src.id").alias("id"), send_to_src.alias("msg")))
+            msgs = sent[0] if len(sent) == 1 else sent[0].unionByName(sent[1])
+            merged = msgs.where(F.col("msg").isNotNull()).groupBy("id").agg(merge(F.col("msg")).alias("msg"))
+            merged, m = checkpoint(merged, n=row_count())
+            if m["n"] == 0:
+                break
+            rounds += 1
+            step = vertices.join(merged, "id", "left").select(
+                "id",
+                *others,
+                F.when(F.col("msg").isNotNull(), update(F.col(state), F.col("msg")))
+                .otherwise(F.col(state))
+                .alias(state),
+                F.col("msg").isNotNull().alias("_active"),
+            )
+            vertices, _ = checkpoint(step)
+    finally:
+        links.unpersist()
     return Graph(vertices.drop("_active"), g.edges, g.names)
